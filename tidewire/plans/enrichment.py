@@ -113,19 +113,21 @@ def infer_with_failover(spark: SparkSession, root: str, providers: list[Provider
 def enrich_backlog_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_AS_OF,
                          providers: list[Provider] | None = None, interval_s: float = 0.0,
                          daily: int = E.DAILY_BUDGET, per_cycle: int = E.PER_CYCLE,
-                         store: str | None = None) -> DataFrame:
+                         store: str | None = None, silver_root: str | None = None) -> DataFrame:
     """Select the cycle's queue within budget, call the models, upsert the successes.
 
     Returns one row per queued article with its status (ok, failed,
     quota_exhausted or skipped after a quota stop) and, for successes, model,
     importance and category.  The attempt log is written once and every
-    result is derived from it.
+    result is derived from it.  ``silver_root`` names a folder holding an
+    already written silver table; by default silver is derived from bronze.
     """
     use_utc(spark)
     work = store or fresh_dir(spark, "enrich-cycle")
     limit = cycle_limit(spark, root, as_of, daily, per_cycle)
     enrichments = read_table(spark, root, "gold_ai_news")
-    picked = E.queue(silver(spark, root), enrichments, limit)
+    articles = read_table(spark, silver_root, "silver_news") if silver_root else silver(spark, root)
+    picked = E.queue(articles, enrichments, limit)
     ordered = picked.withColumn(
         "queue_pos", F.row_number().over(Window.orderBy(*E.QUEUE_ORDER)).cast("bigint"))
     prompts = E.build_prompts(ordered.select("article_id", "title", "source", "content_clean"))

@@ -81,6 +81,12 @@ def bronze_counts_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> D
     )
 
 
+def read_table_or_empty(spark: SparkSession, root: str, name: str = "gold_ai_news") -> DataFrame:
+    """A named table with its declared schema; zero rows when not built yet."""
+    use_utc(spark)
+    return read_table(spark, root, name)
+
+
 # --- quality checks ---------------------------------------------------------
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
