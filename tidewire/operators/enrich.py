@@ -51,14 +51,16 @@ def budget_left(runs: DataFrame, as_of: dt.datetime, daily: int = DAILY_BUDGET,
     )
 
 
-QUEUE_ORDER = [F.col("published").desc_nulls_last(), F.col("article_id").asc()]
+def queue_order() -> list[Column]:
+    """Newest first by publish time (unknown times last), then by article id."""
+    return [F.col("published").desc_nulls_last(), F.col("article_id").asc()]
 
 
 def queue(silver: DataFrame, enrichments: DataFrame, limit: int) -> DataFrame:
     """The newest ``limit`` unenriched articles with their publish time (a top-k, never a full sort)."""
     backlog = unenriched(silver.select("article_id", "title", "source", "url", "published", "content_clean"),
                          enrichments)
-    return backlog.orderBy(*QUEUE_ORDER).limit(max(0, int(limit)))
+    return backlog.orderBy(*queue_order()).limit(max(0, int(limit)))
 
 
 def pending_articles(silver: DataFrame, enrichments: DataFrame, limit: int) -> DataFrame:

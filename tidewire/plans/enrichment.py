@@ -129,7 +129,7 @@ def enrich_backlog_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CY
     articles = read_table(spark, silver_root, "silver_news") if silver_root else silver(spark, root)
     picked = E.queue(articles, enrichments, limit)
     ordered = picked.withColumn(
-        "queue_pos", F.row_number().over(Window.orderBy(*E.QUEUE_ORDER)).cast("bigint"))
+        "queue_pos", F.row_number().over(Window.orderBy(*E.queue_order())).cast("bigint"))
     prompts = E.build_prompts(ordered.select("article_id", "title", "source", "content_clean"))
     calls_in = (
         ordered.select("queue_pos", "article_id")
