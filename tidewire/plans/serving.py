@@ -67,12 +67,12 @@ def bronze_counts(spark: SparkSession, root: str) -> DataFrame:
     return b.agg(F.count(F.lit(1)).alias("total"), F.count_distinct("article_id").alias("distinct_articles"))
 
 
-def bronze_counts_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def bronze_counts_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Landed bronze rows and a HyperLogLog++ estimate of distinct article ids.
 
     The sketch is merged from per-partition partial sketches, so no shuffle
-    of ids is needed; with ``rsd`` 2% the estimate stays within 5% with
-    very high probability and depends only on the set of ids.
+    of ids is needed; with ``rsd`` 1% a 5% error is five standard deviations
+    away, and the estimate depends only on the set of ids.
     """
     b = _bronze(spark, root)
     return b.agg(
