@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewire.operators.analytics import ts_lit, unenriched
 
 __all__ = ["ts_lit", "unenriched"]
-from tidewire.operators.enrichment_rules import enrichment_fields, quota_error
+from tidewire.operators.enrichment_rules import OUTPUT_FIELDS, quota_error, with_enrichment_fields
 
 DAILY_BUDGET = 200
 PER_CYCLE = 10
@@ -86,10 +86,11 @@ def build_prompts(articles: DataFrame, template: str = PROMPT_TEMPLATE) -> DataF
 
 def validate_enrichments(attempts: DataFrame) -> DataFrame:
     """Each logged response with ``valid`` and the six output fields when valid."""
-    fields = enrichment_fields(F.col("response"))
-    return attempts.where(F.col("response").isNotNull()).select(
-        "run_at", "article_id", "attempt", fields.isNotNull().alias("valid"),
-        *[fields[f].alias(f) for f in ["summary", "importance", "category", "keywords", "sentiment", "reason"]],
+    checked = with_enrichment_fields(attempts.where(F.col("response").isNotNull()).select(
+        "run_at", "article_id", "attempt", "response"))
+    return checked.select(
+        "run_at", "article_id", "attempt", F.col("fields").isNotNull().alias("valid"),
+        *[F.col(f"fields.{f}").alias(f) for f in OUTPUT_FIELDS],
     )
 
 
@@ -114,11 +115,11 @@ def resolve_attempts(attempts: DataFrame, providers: list[str] = PROVIDERS,
     otherwise ``quota_exhausted`` when every provider reported a quota error;
     otherwise ``failed`` with the error of the highest attempt.
     """
-    fields = enrichment_fields(F.col("response"))
-    accepted = F.col("error").isNull() & fields.isNotNull()
+    checked = with_enrichment_fields(attempts.select(*keys, "attempt", "model", "error", "response"), name="_fields")
+    accepted = F.col("error").isNull() & F.col("_fields").isNotNull()
     quota_model = F.when(quota_error(F.col("error")), F.col("model"))
-    grouped = attempts.select(*keys, "attempt", "model", "error", accepted.alias("_ok"),
-                              fields.alias("_fields"), quota_model.alias("_quota_model"))
+    grouped = checked.select(*keys, "attempt", "model", "error", accepted.alias("_ok"),
+                             "_fields", quota_model.alias("_quota_model"))
     agg = grouped.groupBy(*keys).agg(
         F.min_by(F.struct("model", "_fields"), F.when(F.col("_ok"), F.col("attempt"))).alias("_win"),
         F.max(F.col("_ok")).alias("_any_ok"),
@@ -163,7 +164,7 @@ def results_from_attempts(attempts: DataFrame, now: dt.datetime, providers: list
     ok = resolve_attempts(latest_run_rows(attempts), providers).where(F.col("status") == "ok")
     return ok.select(
         "article_id",
-        *[F.col(f"fields.{f}").alias(f) for f in ["summary", "importance", "category", "keywords", "sentiment", "reason"]],
+        *[F.col(f"fields.{f}").alias(f) for f in OUTPUT_FIELDS],
         "model", ts_lit(now).alias("processed_at"),
     )
 

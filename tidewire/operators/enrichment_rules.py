@@ -15,7 +15,7 @@ import json
 import re
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.jsonfields import field_type, single_object
@@ -30,8 +30,10 @@ DIGITS = r"^[0-9]+\z"
 
 # --- Spark ---------------------------------------------------------------------
 
-def _importance(obj: Column) -> Column:
-    t = field_type(obj, "importance")
+OUTPUT_FIELDS = ["summary", "importance", "category", "keywords", "sentiment", "reason"]
+
+
+def _importance(t: Column, obj: Column) -> Column:
     as_text = F.try_variant_get(obj, "$.importance", "string")
     as_number = F.try_variant_get(obj, "$.importance", "decimal(38,9)")
     integral = (as_number == F.floor(as_number))
@@ -44,27 +46,35 @@ def _importance(obj: Column) -> Column:
     return F.when(value.between(lo, hi), value.cast("int"))
 
 
-def enrichment_fields(response: Column) -> Column:
-    """A struct of the six output fields when ``response`` is valid, else null."""
-    obj = single_object(response)
-    importance = _importance(obj)
-    keywords = F.try_variant_get(obj, "$.keywords", "array<string>")
-    kw_type = field_type(obj, "keywords")
-    checks = [obj.isNotNull(), importance.isNotNull()]
-    checks += [F.coalesce(field_type(obj, f) == "STRING", F.lit(False)) for f in TEXT_FIELDS]
-    for name, allowed in ENUM_FIELDS.items():
-        checks.append(F.coalesce(
-            (field_type(obj, name) == "STRING") & F.try_variant_get(obj, f"$.{name}", "string").isin(allowed),
-            F.lit(False)))
+def with_enrichment_fields(df: DataFrame, response: str = "response", name: str = "fields") -> DataFrame:
+    """``df`` plus a struct column ``name`` of the six output fields when valid, else null.
+
+    The response is parsed once and each field's JSON type read once, in
+    projections of their own, before the checks combine them.
+    """
+    parsed = df.select("*", single_object(F.col(response)).alias("_eobj"))
+    obj = F.col("_eobj")
+    typed = parsed.select(
+        "*",
+        *[field_type(obj, f).alias(f"_et_{f}") for f in OUTPUT_FIELDS],
+        F.try_variant_get(obj, "$.keywords", "array<string>").alias("_ekw"),
+    )
+
+    def t(field: str) -> Column:
+        return F.col(f"_et_{field}")
+
+    importance = _importance(t("importance"), obj)
+    keywords = F.col("_ekw")
+    ok = obj.isNotNull() & importance.isNotNull()
+    for f in TEXT_FIELDS:
+        ok = ok & F.coalesce(t(f) == "STRING", F.lit(False))
+    for f, allowed in ENUM_FIELDS.items():
+        ok = ok & F.coalesce((t(f) == "STRING") & F.try_variant_get(obj, f"$.{f}", "string").isin(allowed), F.lit(False))
     lo, hi = KEYWORD_COUNT
-    checks.append(F.coalesce(
-        (kw_type == "ARRAY<STRING>") & F.size(keywords).between(lo, hi)
-        & ~F.exists(keywords, lambda k: k.isNull()),
-        F.lit(False)))
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return F.when(ok, F.struct(
+    ok = ok & F.coalesce(
+        (t("keywords") == "ARRAY<STRING>") & F.size(keywords).between(lo, hi) & ~F.exists(keywords, lambda k: k.isNull()),
+        F.lit(False))
+    fields = F.when(ok, F.struct(
         F.try_variant_get(obj, "$.summary", "string").alias("summary"),
         importance.alias("importance"),
         F.try_variant_get(obj, "$.category", "string").alias("category"),
@@ -72,6 +82,8 @@ def enrichment_fields(response: Column) -> Column:
         F.try_variant_get(obj, "$.sentiment", "string").alias("sentiment"),
         F.try_variant_get(obj, "$.reason", "string").alias("reason"),
     ))
+    internal = [c for c in typed.columns if c.startswith("_e")]
+    return typed.select(*[c for c in typed.columns if c not in internal], fields.alias(name))
 
 
 # --- Python (inside model workers) ----------------------------------------------

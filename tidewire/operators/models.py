@@ -15,16 +15,26 @@ from tidewire.functions.times import iso_instant
 LANDING_ORDER = ["ingested_at", "kafka_partition", "kafka_offset"]
 
 
-def _payload_columns(payload):
-    obj = F.try_parse_json(payload)
-    return {
-        "title": trim_spaces(string_field(obj, "title")),
-        "url": string_field(obj, "url"),
-        "source": string_field(obj, "source"),
-        "published": iso_instant(string_field(obj, "published")),
-        "fetched_at": iso_instant(string_field(obj, "fetched_at")),
-        "content_clean": strip_html(string_field(obj, "content")),
-    }
+PAYLOAD_TEXT = ["title", "url", "source", "published", "fetched_at", "content"]
+
+
+def _with_payload_fields(df: DataFrame) -> DataFrame:
+    """``df`` plus the typed, cleaned fields of its ``payload`` column.
+
+    The payload is parsed once and each field read once, in projections of
+    their own, so no expression re-parses the JSON.
+    """
+    parsed = df.select("*", F.try_parse_json("payload").alias("_obj"))
+    texts = parsed.select("*", *[string_field(F.col("_obj"), k).alias(f"_{k}") for k in PAYLOAD_TEXT])
+    return texts.select(
+        *[c for c in df.columns],
+        trim_spaces(F.col("_title")).alias("title"),
+        F.col("_url").alias("url"),
+        F.col("_source").alias("source"),
+        iso_instant(F.col("_published")).alias("published"),
+        iso_instant(F.col("_fetched_at")).alias("fetched_at"),
+        strip_html(F.col("_content")).alias("content_clean"),
+    )
 
 
 def parse_bronze(bronze: DataFrame) -> DataFrame:
@@ -34,11 +44,8 @@ def parse_bronze(bronze: DataFrame) -> DataFrame:
     as ISO-8601 instants (null when unreadable), ``content_clean`` has its
     tags replaced by spaces.  A field that is not a JSON string is null.
     """
-    cols = _payload_columns(F.col("payload"))
-    return bronze.select(
-        "article_id", "kafka_partition", "kafka_offset", "ingested_at",
-        *[c.alias(n) for n, c in cols.items()],
-    )
+    rows = bronze.select("article_id", "kafka_partition", "kafka_offset", "ingested_at", "payload")
+    return _with_payload_fields(rows).drop("payload")
 
 
 def first_landed(bronze: DataFrame) -> DataFrame:
@@ -59,13 +66,8 @@ def silver_news(bronze: DataFrame) -> DataFrame:
     is parsed, so the JSON of re-sends and edits is never read.
     """
     winners = first_landed(bronze.select("article_id", "payload", *LANDING_ORDER))
-    cols = _payload_columns(F.col("payload"))
-    return winners.select(
-        "article_id", cols["title"].alias("title"), cols["url"].alias("url"),
-        cols["source"].alias("source"), cols["published"].alias("published"),
-        cols["fetched_at"].alias("fetched_at"), cols["content_clean"].alias("content_clean"),
-        "ingested_at",
-    )
+    return _with_payload_fields(winners.select("article_id", "payload", "ingested_at")).select(
+        "article_id", "title", "url", "source", "published", "fetched_at", "content_clean", "ingested_at")
 
 
 def gold_news(silver: DataFrame) -> DataFrame:

@@ -18,61 +18,77 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def _time_ok(obj: Column, key: str, nullable: bool) -> Column:
-    t = field_type(obj, key)
-    text = F.try_variant_get(obj, f"$.{key}", "string")
-    ok = t.isNull() | ((t == "STRING") & iso_instant(text).isNotNull())
-    return ok | (t == "VOID") if nullable else ok
+MESSAGE_KEYS = ["article_id", "title", "url", "source", "published", "content", "fetched_at"]
 
 
-def message_error(value: Column) -> tuple[Column, Column]:
-    """(error, parsed object) for a raw value; error is null when the value is a valid message.
+def _checked(records: DataFrame) -> DataFrame:
+    """Records with ``error`` (null when valid) and the parsed object ``_obj``.
 
-    Valid: well-formed UTF-8 holding exactly one JSON object whose
-    article_id, title, url and source are strings; published absent, null or
-    ISO-8601 text; content absent or a string; fetched_at absent or ISO-8601
-    text.  Other keys are ignored.
+    The value is parsed once, and each field's JSON type read once, in
+    projections of their own: inside a chain of conditions an expression
+    that is not always evaluated is not shared, so inlining the parse into
+    every check would parse the value once per check.
     """
-    text = value.cast("string")
-    obj = single_object(text)
+    text = F.col("value").cast("string")
+    parsed = records.select(
+        "*", F.is_valid_utf8(text).alias("_utf8"), single_object(text).alias("_obj"))
+    typed = parsed.select(
+        "*", *[field_type(F.col("_obj"), k).alias(f"_t_{k}") for k in MESSAGE_KEYS],
+        *[iso_instant(F.try_variant_get(F.col("_obj"), f"$.{k}", "string")).alias(f"_i_{k}")
+          for k in ("published", "fetched_at")],
+    )
+
+    def t(key: str) -> Column:
+        return F.col(f"_t_{key}")
+
+    def time_ok(key: str, nullable: bool) -> Column:
+        ok = t(key).isNull() | ((t(key) == "STRING") & F.col(f"_i_{key}").isNotNull())
+        return ok | (t(key) == "VOID") if nullable else ok
+
     checks = [
-        (value.isNull(), "value is null"),
-        (~F.is_valid_utf8(text), "value is not valid UTF-8"),
-        (obj.isNull(), "value is not exactly one JSON object"),
+        (F.col("value").isNull(), "value is null"),
+        (~F.col("_utf8"), "value is not valid UTF-8"),
+        (F.col("_obj").isNull(), "value is not exactly one JSON object"),
     ]
     for key in REQUIRED_TEXT:
-        checks.append((F.coalesce(field_type(obj, key), F.lit("")) != "STRING", f"{key} is missing or not a string"))
+        checks.append((F.coalesce(t(key), F.lit("")) != "STRING", f"{key} is missing or not a string"))
     checks += [
-        (~_time_ok(obj, "published", nullable=True), "published is not an ISO-8601 date-time"),
-        (~(field_type(obj, "content").isNull() | (field_type(obj, "content") == "STRING")), "content is not a string"),
-        (~_time_ok(obj, "fetched_at", nullable=False), "fetched_at is not an ISO-8601 date-time"),
+        (~time_ok("published", nullable=True), "published is not an ISO-8601 date-time"),
+        (~(t("content").isNull() | (t("content") == "STRING")), "content is not a string"),
+        (~time_ok("fetched_at", nullable=False), "fetched_at is not an ISO-8601 date-time"),
     ]
     error = F.lit(None).cast("string")
     for cond, message in reversed(checks):
         error = F.when(cond, F.lit(message)).otherwise(error)
-    return error, obj
+    return typed.select("*", error.alias("error"))
 
 
 def validate_messages(records: DataFrame) -> DataFrame:
-    """Each record with ``valid``, ``error`` and the typed message fields (null when invalid)."""
-    error, obj = message_error(F.col("value"))
-    checked = records.select("*", error.alias("error"), obj.alias("_obj"))
+    """Each record with ``valid``, ``error`` and the typed message fields (null when invalid).
+
+    Valid: well-formed UTF-8 holding exactly one JSON object whose
+    article_id, title, url and source are strings; published absent, null or
+    ISO-8601 text; content absent or a string; fetched_at absent or ISO-8601
+    text.  Other keys are ignored.
+    """
+    checked = _checked(records)
     ok = F.col("error").isNull()
 
     def text(key: str) -> Column:
         return F.when(ok, F.try_variant_get("_obj", f"$.{key}", "string"))
 
+    internal = [c for c in checked.columns if c.startswith("_")]
     return checked.select(
-        "*",
+        *[c for c in checked.columns if c not in internal],
         ok.alias("valid"),
         text("article_id").alias("article_id"),
         text("title").alias("title"),
         text("url").alias("url"),
         text("source").alias("source"),
-        F.when(ok, iso_instant(F.try_variant_get("_obj", "$.published", "string"))).alias("published"),
+        F.when(ok, F.col("_i_published")).alias("published"),
         F.when(ok, F.coalesce(F.try_variant_get("_obj", "$.content", "string"), F.lit(""))).alias("content"),
-        F.when(ok, iso_instant(F.try_variant_get("_obj", "$.fetched_at", "string"))).alias("fetched_at"),
-    ).drop("_obj")
+        F.when(ok, F.col("_i_fetched_at")).alias("fetched_at"),
+    )
 
 
 def dead_letters(checked: DataFrame, now: Column | None = None) -> DataFrame:
