@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from tidewire.schemas import GOLD_AI_NEWS
 
 COLUMNS = [f.name for f in GOLD_AI_NEWS.fields]
@@ -28,7 +30,8 @@ class EnrichmentLog:
 
     def _updates(self) -> DataFrame | None:
         try:
-            df = self.spark.read.schema(GOLD_AI_NEWS.add("batch", "string")).parquet(f"{self.folder}/updates")
+            schema = StructType(GOLD_AI_NEWS.fields + [StructField("batch", StringType())])
+            df = self.spark.read.schema(schema).parquet(f"{self.folder}/updates")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
