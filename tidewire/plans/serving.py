@@ -231,28 +231,38 @@ def search_page(spark: SparkSession, root: str, term: str = "KAZU", limit: int =
 
 
 def statistics_page(spark: SparkSession, root: str) -> DataFrame:
-    """Headline counts and the source, hour, category and importance charts as (panel, label, articles)."""
-    s = silver(spark, root)
-    e = _enrichments(spark, root)
-    head = A.headline_counts(s.select("article_id"), e)
-    headline = head.select(
+    """Headline counts and the source, hour, category and importance charts as (panel, label, articles).
+
+    Each source table is aggregated once with grouping sets: one pass over
+    gold gives the article total, the per-source and the per-hour counts;
+    one pass over the enrichments gives their total, the alert count and
+    the per-category and per-importance counts.
+    """
+    g = gold(spark, root).select(F.col("source_domain").alias("source"), "publish_hour")
+    articles = g.groupingSets([[], ["source"], ["publish_hour"]], "source", "publish_hour").agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("articles"))
+    gid = F.col("gid")
+    article_rows = articles.where((gid != 1) | F.col("publish_hour").isNotNull()).select(
+        F.when(gid == 3, F.lit("headline")).when(gid == 1, F.lit("source")).otherwise(F.lit("hour")).alias("panel"),
+        F.when(gid == 3, F.lit("articles")).when(gid == 1, F.col("source"))
+        .otherwise(F.col("publish_hour").cast("string")).alias("label"),
+        "articles",
+    )
+    e = _enrichments(spark, root).select("category", "importance")
+    scored = e.groupingSets([[], ["category"], ["importance"]], "category", "importance").agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("articles"),
+        F.count_if(F.col("importance") >= A.ALERT_LEVEL).cast("bigint").alias("alerts"))
+    totals = scored.where(gid == 3).select(
         F.explode(F.array(
-            F.struct(F.lit("articles").alias("label"), F.col("articles").alias("articles")),
-            F.struct(F.lit("enriched").alias("label"), F.col("enriched").alias("articles")),
+            F.struct(F.lit("enriched").alias("label"), F.col("articles").alias("articles")),
             F.struct(F.lit("alerts").alias("label"), F.col("alerts").alias("articles")),
-        )).alias("r")
-    ).select(F.lit("headline").alias("panel"), "r.label", "r.articles")
-
-    def panel(name: str, counts: DataFrame, key: str) -> DataFrame:
-        return counts.select(F.lit(name).alias("panel"), F.col(key).cast("string").alias("label"), "articles")
-
-    return Q.union_all([
-        headline,
-        panel("source", A.articles_by_source(s), "source"),
-        panel("hour", A.articles_by_hour(M.gold_news(s)), "hour"),
-        panel("category", A.articles_by_category(e), "category"),
-        panel("importance", A.importance_distribution(e), "importance"),
-    ])
+        )).alias("r")).select(F.lit("headline").alias("panel"), "r.label", "r.articles")
+    charts = scored.where(gid != 3).select(
+        F.when(gid == 1, F.lit("category")).otherwise(F.lit("importance")).alias("panel"),
+        F.when(gid == 1, F.col("category")).otherwise(F.col("importance").cast("string")).alias("label"),
+        "articles",
+    )
+    return Q.union_all([article_rows, totals, charts])
 
 
 def ops_page(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 3, 18, 12, 0, tzinfo=UTC)) -> DataFrame:
