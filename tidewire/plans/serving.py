@@ -242,7 +242,7 @@ def statistics_page(spark: SparkSession, root: str) -> DataFrame:
     articles = g.groupingSets([[], ["source"], ["publish_hour"]], "source", "publish_hour").agg(
         F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("articles"))
     gid = F.col("gid")
-    article_rows = articles.where((gid != 1) | F.col("publish_hour").isNotNull()).select(
+    article_rows = articles.where((gid != 2) | F.col("publish_hour").isNotNull()).select(
         F.when(gid == 3, F.lit("headline")).when(gid == 1, F.lit("source")).otherwise(F.lit("hour")).alias("panel"),
         F.when(gid == 3, F.lit("articles")).when(gid == 1, F.col("source"))
         .otherwise(F.col("publish_hour").cast("string")).alias("label"),
