@@ -17,7 +17,7 @@ from tidewire.operators import enrich as E
 from tidewire.operators.enrichment_store import EnrichmentLog
 from tidewire.operators.failover import Provider, infer_with_failover as call_models, replay_provider
 from tidewire.plans.serving import silver
-from tidewire.session import fresh_dir, use_utc
+from tidewire.session import fresh_dir, ship_package, use_utc
 from tidewire.tables import read_table
 
 UTC = dt.timezone.utc
@@ -27,6 +27,7 @@ UPSERT_NOW = dt.datetime(2026, 3, 20, 0, 0, tzinfo=UTC)
 
 def _attempts(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
+    ship_package(spark)
     return read_table(spark, root, "model_attempts")
 
 
