@@ -101,10 +101,14 @@ def quota_errors(attempts: DataFrame) -> DataFrame:
 
 
 def latest_run_rows(attempts: DataFrame) -> DataFrame:
-    """For each article, only the attempt rows of its latest run."""
-    w = Window.partitionBy("article_id")
-    return attempts.withColumn("_latest", F.max("run_at").over(w)).where(
-        F.col("run_at") == F.col("_latest")).drop("_latest")
+    """For each article, only the attempt rows of its latest run.
+
+    The latest run per article is a partial-aggregated ``max`` joined back
+    on (article, run), so an article with very many attempts is combined
+    before the shuffle and a skewed join can be split by adaptive execution.
+    """
+    latest = attempts.groupBy("article_id").agg(F.max("run_at").alias("run_at"))
+    return attempts.join(latest, ["article_id", "run_at"], "left_semi")
 
 
 def resolve_attempts(attempts: DataFrame, providers: list[str] = PROVIDERS,
