@@ -78,3 +78,14 @@ def test_dead_letter_keeps_key_and_decodes_lossily(spark):
     dead = dead_letters(validate_messages(distinct_records(df))).orderBy("source_offset").collect()
     assert [d.original_value for d in dead] == ["", "��ab"]
     assert dead[0].key is None and dead[1].key == "��ab"
+
+
+def test_valid_messages_are_the_valid_rows(spark):
+    from tidewire.operators.validate import valid_messages
+
+    raw = spark.read.parquet(f"{data_dir('odd')}/topic_records.parquet")
+    records = distinct_records(raw)
+    cols = ["partition", "offset", "article_id", "title", "url", "source", "published", "content", "fetched_at"]
+    expected = validate_messages(records).where("valid").select(cols).collect()
+    got = valid_messages(records).select(cols).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))

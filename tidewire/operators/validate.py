@@ -10,6 +10,10 @@ from tidewire.functions.text import lossy_utf8
 from tidewire.functions.times import iso_instant
 
 REQUIRED_TEXT = ["article_id", "title", "url", "source"]
+VALID_ROWS = (
+    "array<struct<partition:int,offset:bigint,article_id:string,title:string,url:string,source:string,"
+    "published:timestamp,content:string,fetched_at:timestamp>>"
+)
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
@@ -91,6 +95,25 @@ def validate_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def valid_messages(records: DataFrame) -> DataFrame:
+    """Only the valid records, as (partition, offset) and the message fields.
+
+    Rows are emitted by a generator (zero or one row per record) rather
+    than by filtering on ``valid``: a filter would be pushed below the
+    projection and re-evaluate the validation, parsing each value twice.
+    """
+    checked = _checked(records)
+    fields = F.struct(
+        F.col("partition"), F.col("offset"),
+        *[F.try_variant_get("_obj", f"$.{k}", "string").alias(k) for k in ("article_id", "title", "url", "source")],
+        F.col("_i_published").alias("published"),
+        F.coalesce(F.try_variant_get("_obj", "$.content", "string"), F.lit("")).alias("content"),
+        F.col("_i_fetched_at").alias("fetched_at"),
+    )
+    none = F.array().cast(VALID_ROWS)
+    return checked.select(F.inline(F.when(F.col("error").isNull(), F.array(fields)).otherwise(none)))
+
+
 def dead_letters(checked: DataFrame, now: Column | None = None) -> DataFrame:
     """Rejected records as the dead-letter topic receives them.
 
