@@ -63,3 +63,16 @@ def decode_records(records: DataFrame) -> DataFrame:
         lossy_utf8(F.col("value")).alias("value"),
         "topic", "partition", "offset", "timestamp",
     )
+
+
+def publish_topic(records: DataFrame, bootstrap_servers: str, topic: str = TOPIC) -> None:
+    """Write records (``key``, ``value`` as text) to a Kafka topic (needs the Kafka connector).
+
+    The write fails when any record is undelivered, so a failed publish can
+    be retried as a whole.
+    """
+    (records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+     .write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic)
+     .save())
