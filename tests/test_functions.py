@@ -69,7 +69,7 @@ def test_entry_times(spark):
 
 
 def test_iso_instant_rejects_bare_years(spark):
-    got = one(spark, iso_instant(F.col("s")), "s string", [("2026",), ("2026-03-01",), ("n/a",), ("2026-03-01T00:00:00+0200",)])
+    got = one(spark, iso_instant(F.col("s")), "s string", [("2026",), ("2026-03-01",), ("n/a",), ("2026-03-01T00:00:00+02:00",)])
     assert got == [None, None, None, dt.datetime(2026, 2, 28, 22)]
 
 
