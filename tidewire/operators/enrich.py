@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidewire.operators.analytics import ts_lit, unenriched
 
-__all__ = ["ts_lit", "unenriched"]
 from tidewire.operators.enrichment_rules import OUTPUT_FIELDS, quota_error, with_enrichment_fields
 
 DAILY_BUDGET = 200

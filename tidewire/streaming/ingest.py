@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.functions.messages import message_json
+from tidewire.functions.times import iso_instant
 from tidewire.operators.validate import RECORD_KEY, dead_letters, validate_messages
+from tidewire.schemas import BRONZE_NEWS, DEAD_LETTER
 from tidewire.sources.topic import TOPIC
 from tidewire.tables import table_path
 
@@ -138,15 +140,11 @@ def start_landing(spark: SparkSession, stream: DataFrame, store: str, checkpoint
 
 def landed_bronze(spark: SparkSession, store: str) -> DataFrame:
     """The bronze rows landed into ``store`` (with the batch id column dropped)."""
-    from tidewire.schemas import BRONZE_NEWS
-
     df = spark.read.parquet(table_path(store, "bronze_news"))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_NEWS.fields])
 
 
 def landed_dead_letters(spark: SparkSession, store: str) -> DataFrame:
-    from tidewire.schemas import DEAD_LETTER
-
     path = table_path(store, "dead_letters")
     if not _exists(spark, path):
         return spark.createDataFrame([], DEAD_LETTER)
@@ -156,8 +154,6 @@ def landed_dead_letters(spark: SparkSession, store: str) -> DataFrame:
 
 def message_fields(bronze: DataFrame) -> DataFrame:
     """Bronze rows with the message fields read back from the payload, text kept exactly."""
-    from tidewire.functions.times import iso_instant
-
     obj = F.try_parse_json(F.col("payload"))
 
     def text(key: str):
