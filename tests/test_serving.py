@@ -51,3 +51,14 @@ def test_approximate_distinct_within_five_percent(spark):
     approx = serving.bronze_counts_approx(spark, root).first()
     assert approx.total == exact.total
     assert abs(approx.distinct_articles - exact.distinct_articles) <= 0.05 * exact.distinct_articles
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backlog_plus_enriched_articles_is_silver(spark, scale):
+    root = data_dir(scale)
+    silver_rows = serving.silver_news(spark, root).count()
+    backlog = serving.enrichment_backlog(spark, root).first().n
+    enriched_in_silver = serving.enriched_articles(spark, root).count()
+    assert backlog + enriched_in_silver == silver_rows
+    assert serving.unenriched(spark, root).count() == backlog
+    assert serving.articles_with_scores(spark, root).count() == silver_rows
