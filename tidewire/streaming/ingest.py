@@ -107,14 +107,15 @@ class TopicLanding:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         landed_at = self.clock()
         records = batch.dropDuplicates(RECORD_KEY)
-        bounds = records.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-        if bounds is None or bounds.lo is None:
-            if self.after_write:
-                self.after_write(batch_id)
-            return
-        earlier = landed_keys(self.spark, self.store, batch_id, bounds.lo, bounds.hi)
-        if earlier is not None:
-            records = records.join(earlier, RECORD_KEY, "left_anti")
+        if any(_exists(self.spark, table_path(self.store, n)) for n in ("bronze_news", "dead_letters")):
+            bounds = records.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
+            if bounds is None or bounds.lo is None:
+                if self.after_write:
+                    self.after_write(batch_id)
+                return
+            earlier = landed_keys(self.spark, self.store, batch_id, bounds.lo, bounds.hi)
+            if earlier is not None:
+                records = records.join(earlier, RECORD_KEY, "left_anti")
         checked = validate_messages(records).persist()
         try:
             bronze_rows(checked.where("valid"), landed_at).write.mode("overwrite").parquet(
