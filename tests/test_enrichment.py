@@ -212,3 +212,84 @@ def test_backlog_cycle_selects_within_budget(spark):
         r.article_id for r in queue.collect())
     statuses = [r.status for r in report.collect()]
     assert set(statuses) <= {"ok", "failed", "quota_exhausted", "skipped"}
+
+
+def _recorded(spark, root):
+    """article -> {attempt: (response, error)} of its latest run, read straight from the table."""
+    rows = spark.read.parquet(f"{root}/model_attempts.parquet").collect()
+    latest = {}
+    for r in rows:
+        if r.article_id not in latest or r.run_at > latest[r.article_id]:
+            latest[r.article_id] = r.run_at
+    out = defaultdict(dict)
+    for r in rows:
+        if r.run_at == latest[r.article_id]:
+            out[r.article_id][r.attempt] = (r.response, r.error)
+    return out
+
+
+def simulate(recorded, article, providers=(A, B), max_attempts=3):
+    """The failover loop in plain Python: a list of (attempt, model, response, error)."""
+    log, quota = [], set()
+    for k in range(max_attempts):
+        model = providers[k % len(providers)]
+        response, error = recorded.get(article, {}).get(k, (None, "no response"))
+        if error is not None:
+            response = None
+        elif parse_enrichment(response) is None:
+            error = "invalid"
+        log.append((k, model, response, error))
+        if error is None:
+            break
+        if response is None and is_quota_error(error):
+            quota.add(model)
+            if quota >= set(providers):
+                break
+    return log
+
+
+def test_failover_log_matches_simulation(spark):
+    root = data_dir("sf0.01")
+    recorded = _recorded(spark, root)
+    got = defaultdict(list)
+    for r in enrichment.infer_with_failover(spark, root).collect():
+        got[r.article_id].append((r.attempt, r.model, r.response, r.error is None))
+    assert set(got) == set(recorded)
+    for article in recorded:
+        expected = [(k, m, resp, err is None) for k, m, resp, err in simulate(recorded, article)]
+        assert sorted(got[article]) == expected, article
+
+
+def test_backlog_cycle_matches_simulation(spark):
+    root = data_dir("sf0.01")
+    recorded = _recorded(spark, root)
+    queue = [r.article_id for r in enrichment.pending_articles(spark, root).collect()]
+    expected, stopped = {}, False
+    for article in queue:
+        if stopped:
+            expected[article] = "skipped"
+            continue
+        log = simulate(recorded, article)
+        status, _, _ = brute_resolve([{"attempt": k, "model": m, "response": r, "error": e} for k, m, r, e in log])
+        expected[article] = status
+        stopped = status == "quota_exhausted"
+    got = {r.article_id: r.status for r in enrichment.enrich_backlog_cycle(spark, root).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_enrich_batch_matches_brute_force(spark, scale):
+    root = data_dir(scale)
+    runs = defaultdict(lambda: defaultdict(dict))
+    for r in spark.read.parquet(f"{root}/model_attempts.parquet").collect():
+        runs[r.run_at][r.article_id][r.attempt] = r.asDict()
+    expected = {}
+    for run_at, articles in runs.items():
+        order = sorted(articles, key=lambda a: (min(x["attempted_at"] for x in articles[a].values()), a))
+        stopped = False
+        for pos, article in enumerate(order):
+            status = "abandoned" if stopped else brute_resolve(list(articles[article].values()))[0]
+            stopped = stopped or status == "quota_exhausted"
+            expected[(run_at, article)] = (pos, status, status == "ok")
+    got = {(r.run_at, r.article_id): (r.position, r.status, r.stored) for r in enrichment.enrich_batch(spark, root).collect()}
+    assert got == expected
