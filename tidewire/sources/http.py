@@ -128,12 +128,13 @@ class SavedDownloads:
     def get(self, url: str, timeout: float, context: dict | None = None) -> tuple[int, bytes]:
         rec = context or {}
         body = rec.get("saved_body")
+        status = rec.get("saved_status")
+        status = None if status is None or pd.isna(status) else int(status)
         if body is None:
-            status = rec.get("saved_status")
-            if status is not None and not pd.isna(status):
-                raise HttpStatusError(int(status))
+            if status is not None:
+                raise HttpStatusError(status)
             raise ConnectionError(rec.get("saved_error") or "no response")
-        return int(rec.get("saved_status") or 200), bytes(body)
+        return status or 200, bytes(body)
 
 
 def post_envelopes(envelopes: DataFrame, bearer_key: str, transport_factory: Callable[[], object] = UrllibTransport,
