@@ -130,3 +130,28 @@ def test_saved_feeds_replay_as_fetch_results(spark):
     assert {r.feed_url for r in results} == urls
     for r in results:
         assert (r.body is None) == (r.error is not None)
+
+
+def test_retries_wait_exponentially_and_report_the_last_error():
+    from tidewire.sources.http import HttpStatusError, RetryPolicy, fetch_with_retries
+
+    waits = []
+    calls = iter([ConnectionError("reset"), HttpStatusError(503), (200, b"<rss/>")])
+
+    def get(url, timeout):
+        step = next(calls)
+        if isinstance(step, Exception):
+            raise step
+        return step
+
+    assert fetch_with_retries(get, "u", RetryPolicy(), waits.append) == (200, None, b"<rss/>", 3)
+    assert waits == [1.0, 2.0]
+
+    waits.clear()
+
+    def always_404(url, timeout):
+        raise HttpStatusError(404)
+
+    assert fetch_with_retries(always_404, "u", RetryPolicy(), waits.append) == (404, "HTTP 404", None, 4)
+    assert waits == [1.0, 2.0, 4.0]
+    assert RetryPolicy().wait(10) == 30.0
