@@ -89,3 +89,17 @@ def test_valid_messages_are_the_valid_rows(spark):
     expected = validate_messages(records).where("valid").select(cols).collect()
     got = valid_messages(records).select(cols).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_dead_letter_topic_values_round_trip(spark):
+    import json
+
+    root = data_dir("odd")
+    letters = {(r.source_partition, r.source_offset): r for r in ingest.dead_letters(spark, root).collect()}
+    records = ingest.dead_letter_topic(spark, root).collect()
+    assert len(records) == len(letters)
+    for rec in records:
+        v = json.loads(rec.value)
+        assert set(v) == {"error", "source_topic", "source_offset", "dead_lettered_at", "original_value"}
+        match = [d for (p, o), d in letters.items() if o == v["source_offset"] and d.original_value == v["original_value"]]
+        assert match and match[0].key == rec.key and v["error"]
