@@ -95,11 +95,9 @@ def test_dead_letter_topic_values_round_trip(spark):
     import json
 
     root = data_dir("odd")
-    letters = {(r.source_partition, r.source_offset): r for r in ingest.dead_letters(spark, root).collect()}
+    letters = sorted((d.key, d.source_offset, d.original_value, d.error) for d in ingest.dead_letters(spark, root).collect())
     records = ingest.dead_letter_topic(spark, root).collect()
-    assert len(records) == len(letters)
-    for rec in records:
-        v = json.loads(rec.value)
-        assert set(v) == {"error", "source_topic", "source_offset", "dead_lettered_at", "original_value"}
-        match = [d for (p, o), d in letters.items() if o == v["source_offset"] and d.original_value == v["original_value"]]
-        assert match and match[0].key == rec.key and v["error"]
+    values = [json.loads(r.value) for r in records]
+    assert all(set(v) == {"error", "source_topic", "source_offset", "dead_lettered_at", "original_value"} for v in values)
+    got = sorted((r.key, v["source_offset"], v["original_value"], v["error"]) for r, v in zip(records, values))
+    assert got == letters
