@@ -95,9 +95,9 @@ def test_dead_letter_topic_values_round_trip(spark):
     import json
 
     root = data_dir("odd")
-    letters = sorted((d.key, d.source_offset, d.original_value, d.error) for d in ingest.dead_letters(spark, root).collect())
+    letters = sorted((d.key or "", d.source_offset, d.original_value, d.error) for d in ingest.dead_letters(spark, root).collect())
     records = ingest.dead_letter_topic(spark, root).collect()
     values = [json.loads(r.value) for r in records]
     assert all(set(v) == {"error", "source_topic", "source_offset", "dead_lettered_at", "original_value"} for v in values)
-    got = sorted((r.key, v["source_offset"], v["original_value"], v["error"]) for r, v in zip(records, values))
+    got = sorted((r.key or "", v["source_offset"], v["original_value"], v["error"]) for r, v in zip(records, values))
     assert got == letters
