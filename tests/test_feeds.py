@@ -155,3 +155,13 @@ def test_retries_wait_exponentially_and_report_the_last_error():
     assert fetch_with_retries(always_404, "u", RetryPolicy(), waits.append) == (404, "HTTP 404", None, 4)
     assert waits == [1.0, 2.0, 4.0]
     assert RetryPolicy().wait(10) == 30.0
+
+
+def test_character_references_decode_once_as_html5_text():
+    from tidewire.functions.entities import decode_references as decode
+
+    assert decode("&amp;lt;") == "&lt;"
+    assert decode("&nbsp;x &notit; &notin; &copy2026 &AMP") == "\xa0x ¬it; ∉ ©2026 &"
+    assert decode("&#x41;&#65 &#150; &#5;") == "AA – \x05"
+    assert decode("&#0;&#xD800;&#1114112;") == "�" * 3
+    assert decode("a & b &#x; &unknown;") == "a & b &#x; &unknown;"
