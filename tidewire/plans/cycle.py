@@ -67,10 +67,10 @@ def processing_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_
     try:
         base_bronze = read_table(spark, root, "bronze_news")
         before = base_bronze.select("article_id").distinct().count()
-        land_topic(spark, table_path(root, "topic_records"), work, f"{work}/_checkpoint",
-                   handler=TopicLanding(spark, work, clock=lambda: as_of))
+        landing = TopicLanding(spark, work, clock=lambda: as_of)
+        land_topic(spark, table_path(root, "topic_records"), work, f"{work}/_checkpoint", handler=landing)
         landed = landed_bronze(spark, work)
-        consumed = landed.count()
+        consumed = landing.consumed
         gold = rebuild_tables(base_bronze.unionByName(landed), work)
         added = max(0, gold.count() - before)
         report = enrichment.enrich_backlog_cycle(

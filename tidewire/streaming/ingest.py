@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,6 +103,13 @@ class TopicLanding:
         self.after_write = after_write
         self.on_valid = on_valid
         self.clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
+        # batch id -> (records, valid) as observed while writing the batch
+        self.counts: dict[int, tuple[int, int]] = {}
+
+    @property
+    def consumed(self) -> int:
+        """Valid messages landed by this handler (each batch counted once, replays included)."""
+        return sum(valid for _, valid in self.counts.values())
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         landed_at = self.clock()
@@ -116,7 +123,9 @@ class TopicLanding:
             earlier = landed_keys(self.spark, self.store, batch_id, bounds.lo, bounds.hi)
             if earlier is not None:
                 records = records.join(earlier, RECORD_KEY, "left_anti")
-        checked = validate_messages(records).persist()
+        seen = Observation(f"landing-{batch_id}")
+        checked = validate_messages(records).observe(
+            seen, F.count(F.lit(1)).alias("records"), F.count_if("valid").alias("valid")).persist()
         try:
             bronze_rows(checked.where("valid"), landed_at).write.mode("overwrite").parquet(
                 _batch_dir(self.store, "bronze_news", batch_id))
@@ -124,6 +133,8 @@ class TopicLanding:
                 _batch_dir(self.store, "dead_letters", batch_id))
             if self.on_valid:
                 self.on_valid(checked.where("valid"), batch_id, landed_at)
+            metrics = seen.get
+            self.counts[batch_id] = (int(metrics["records"]), int(metrics["valid"]))
         finally:
             checked.unpersist()
         if self.after_write:
