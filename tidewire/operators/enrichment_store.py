@@ -15,9 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import StringType, StructField, StructType
-
 from tidewire.schemas import GOLD_AI_NEWS
+from tidewire.tables import read_parquet_if_present
 
 COLUMNS = [f.name for f in GOLD_AI_NEWS.fields]
 
@@ -29,14 +28,10 @@ class EnrichmentLog:
         self.base = base
 
     def _updates(self) -> DataFrame | None:
-        try:
-            schema = StructType(GOLD_AI_NEWS.fields + [StructField("batch", StringType())])
-            df = self.spark.read.schema(schema).parquet(f"{self.folder}/updates")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
-        return df
+        df = read_parquet_if_present(self.spark, f"{self.folder}/updates")
+        if df is None:
+            return None
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in GOLD_AI_NEWS.fields], F.col("batch").cast("string"))
 
     def append(self, results: DataFrame) -> str:
         """Add one batch of results; returns its batch name."""

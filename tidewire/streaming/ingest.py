@@ -29,7 +29,7 @@ from tidewire.functions.times import iso_instant
 from tidewire.operators.validate import RECORD_KEY, dead_letters, validate_messages
 from tidewire.schemas import BRONZE_NEWS, DEAD_LETTER
 from tidewire.sources.topic import TOPIC
-from tidewire.tables import table_path
+from tidewire.tables import read_parquet_if_present, table_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -38,13 +38,6 @@ def _batch_dir(root: str, name: str, batch_id: int) -> str:
     return f"{table_path(root, name)}/{BATCH_COLUMN}={batch_id}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def landed_keys(spark: SparkSession, store: str, before_batch: int, lo: int, hi: int) -> DataFrame | None:
     """(partition, offset) of records landed by earlier batches within an offset range.
 
@@ -54,10 +47,10 @@ def landed_keys(spark: SparkSession, store: str, before_batch: int, lo: int, hi:
     frames = []
     for name, part, off in (("bronze_news", "kafka_partition", "kafka_offset"),
                             ("dead_letters", "source_partition", "source_offset")):
-        path = table_path(store, name)
-        if not _exists(spark, path):
+        landed = read_parquet_if_present(spark, table_path(store, name))
+        if landed is None:
             continue
-        df = spark.read.parquet(path).where(
+        df = landed.where(
             (F.col(BATCH_COLUMN) < before_batch) & F.col(off).between(lo, hi)
         )
         topic_col = F.lit(TOPIC) if name == "bronze_news" else F.col("source_topic")
@@ -114,7 +107,8 @@ class TopicLanding:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         landed_at = self.clock()
         records = batch.dropDuplicates(RECORD_KEY)
-        if any(_exists(self.spark, table_path(self.store, n)) for n in ("bronze_news", "dead_letters")):
+        if any(read_parquet_if_present(self.spark, table_path(self.store, n)) is not None
+               for n in ("bronze_news", "dead_letters")):
             bounds = records.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
             if bounds is None or bounds.lo is None:
                 if self.after_write:
@@ -157,10 +151,9 @@ def landed_bronze(spark: SparkSession, store: str) -> DataFrame:
 
 
 def landed_dead_letters(spark: SparkSession, store: str) -> DataFrame:
-    path = table_path(store, "dead_letters")
-    if not _exists(spark, path):
+    df = read_parquet_if_present(spark, table_path(store, "dead_letters"))
+    if df is None:
         return spark.createDataFrame([], DEAD_LETTER)
-    df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in DEAD_LETTER.fields])
 
 

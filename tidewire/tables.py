@@ -13,6 +13,20 @@ from pyspark.sql.utils import AnalysisException
 from tidewire.schemas import TABLES
 
 
+def _missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if _missing(err):
+            return None
+        raise
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -23,7 +37,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     try:
         df = spark.read.schema(schema).parquet(table_path(root, name))
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        if not _missing(err):
             raise
         return spark.createDataFrame([], schema)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
