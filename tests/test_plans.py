@@ -1,16 +1,18 @@
 """Physical plans: partial top-1 before the shuffle, top-k without a full sort,
 filters and column pruning at the scan, and no Python outside the allowed steps."""
 
+import contextlib
+import io
+
 from tests.conftest import data_dir
 from tidewire.plans import enrichment, feeds, serving
 
 
-def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def formatted(df) -> str:
-    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_dedup_limits_groups_before_the_shuffle(spark):
