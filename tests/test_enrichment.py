@@ -212,6 +212,7 @@ def test_backlog_cycle_selects_within_budget(spark):
         r.article_id for r in queue.collect())
     statuses = [r.status for r in report.collect()]
     assert set(statuses) <= {"ok", "failed", "quota_exhausted", "skipped"}
+    assert len(statuses) <= enrichment.cycle_limit(spark, root, enrichment.CYCLE_AS_OF)
 
 
 def _recorded(spark, root):
