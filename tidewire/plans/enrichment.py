@@ -135,7 +135,8 @@ def enrich_backlog_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CY
     calls_in = (
         ordered.select("queue_pos", "article_id")
         .join(prompts.select("article_id", "prompt"), "article_id")
-        .join(replay_context(_attempts(spark, root)), "article_id", "left")
+        .join(replay_context(_attempts(spark, root).join(ordered.select("article_id"), "article_id", "left_semi")),
+              "article_id", "left")
         .repartition(1).sortWithinPartitions("queue_pos")
     )
     log = call_models(calls_in, providers or replay_providers(), E.MAX_ATTEMPTS, interval_s, stop_on_quota=True)
@@ -144,11 +145,11 @@ def enrich_backlog_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CY
     outcomes = E.resolve_attempts(written)
     results = outcomes.where(F.col("status") == "ok").select(
         "article_id",
-        *[F.col(f"fields.{f}").alias(f) for f in ["summary", "importance", "category", "keywords", "sentiment", "reason"]],
+        *[F.col(f"fields.{f}").alias(f) for f in E.OUTPUT_FIELDS],
         "model", E.ts_lit(as_of).alias("processed_at"),
     )
     EnrichmentLog(spark, f"{work}/gold_ai_news", base=enrichments).append(results)
-    report = ordered.select("article_id", "queue_pos").join(outcomes, "article_id", "left")
+    report = ordered.select("article_id", "queue_pos").join(outcomes, "article_id", "left").orderBy("queue_pos")
     return report.select(
         "article_id",
         F.coalesce(F.col("status"), F.lit("skipped")).alias("status"),
