@@ -96,8 +96,12 @@ def replay_context(attempts: DataFrame) -> DataFrame:
 
 
 def infer_with_failover(spark: SparkSession, root: str, providers: list[Provider] | None = None,
-                        interval_s: float = 0.0) -> DataFrame:
-    """Call the providers with failover for every article of the attempt log."""
+                        interval_s: float = 0.0, store: str | None = None) -> DataFrame:
+    """Call the providers with failover for every article of the attempt log.
+
+    The calls run once: their log is written to ``store`` and the result is
+    read back from there, so later actions never call a model again.
+    """
     attempts = _attempts(spark, root)
     articles = attempts.select("article_id").distinct()
     prompts = E.build_prompts(silver(spark, root).select("article_id", "title", "source", "content_clean"))
@@ -107,8 +111,9 @@ def infer_with_failover(spark: SparkSession, root: str, providers: list[Provider
         .select(F.lit(0).cast("bigint").alias("queue_pos"), "article_id",
                 F.coalesce("prompt", F.lit("")).alias("prompt"), "replay")
     )
-    log = call_models(queue, providers or replay_providers(), E.MAX_ATTEMPTS, interval_s)
-    return log.select("article_id", "attempt", "model", "response", "error")
+    target = f"{store or fresh_dir(spark, 'model-calls')}/attempt_log"
+    call_models(queue, providers or replay_providers(), E.MAX_ATTEMPTS, interval_s).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("article_id", "attempt", "model", "response", "error")
 
 
 def enrich_backlog_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_AS_OF,
