@@ -76,3 +76,11 @@ def test_processing_cycle_appends_one_run(spark):
     runs = spark.read.parquet(f"{store}/pipeline_runs.parquet")
     assert runs.count() == spark.read.parquet(f"{root}/pipeline_runs.parquet").count() + 1
     assert runs.where(F.col("run_at") == F.lit(cycle.CYCLE_AS_OF).cast("timestamp")).count() >= 1
+
+
+def test_incremental_cycle_matches_the_rebuilding_cycle(spark):
+    root = data_dir("sf0.001")
+    full = cycle.processing_cycle(spark, root, store=_fresh(spark, "full")).first()
+    incremental = cycle.processing_cycle(spark, root, store=_fresh(spark, "inc"), incremental=True).first()
+    assert (full.fetched, full.new_articles, full.ai_calls, full.failures) == (
+        incremental.fetched, incremental.new_articles, incremental.ai_calls, incremental.failures)

@@ -20,6 +20,7 @@ from tidewire.plans import enrichment
 from tidewire.plans.ingest import land_topic, run_row
 from tidewire.session import fresh_dir, use_utc
 from tidewire.streaming.ingest import TopicLanding, landed_bronze
+from tidewire.streaming.silver import SilverUpdater, current_silver, write_initial_silver
 from tidewire.tables import read_table, table_path
 
 UTC = dt.timezone.utc
@@ -38,11 +39,7 @@ def rebuild_tables(bronze: DataFrame, store: str) -> DataFrame:
     silver = read_table(spark, store, "silver_news")
     M.gold_news(silver).write.mode("overwrite").parquet(gold_path)
     gold = read_table(spark, store, "gold_news")
-    Q.raise_on_failures(
-        Q.union_all([Q.check_unique(silver, "silver_news", "article_id"), Q.check_unique(gold, "gold_news", "article_id")]),
-        Q.union_all([Q.check_not_null(silver, "silver_news", Q.SILVER_REQUIRED),
-                     Q.check_not_null(gold, "gold_news", Q.GOLD_REQUIRED)]),
-    )
+    check_tables(silver, gold)
     return gold
 
 
@@ -52,12 +49,25 @@ def rebuild_silver_gold(spark: SparkSession, root: str, store: str | None = None
     return rebuild_tables(read_table(spark, root, "bronze_news"), store or fresh_dir(spark, "rebuild"))
 
 
+def check_tables(silver: DataFrame, gold: DataFrame) -> None:
+    """Raise ``CheckFailed`` when silver or gold repeats a key or misses a required value."""
+    Q.raise_on_failures(
+        Q.union_all([Q.check_unique(silver, "silver_news", "article_id"), Q.check_unique(gold, "gold_news", "article_id")]),
+        Q.union_all([Q.check_not_null(silver, "silver_news", Q.SILVER_REQUIRED),
+                     Q.check_not_null(gold, "gold_news", Q.GOLD_REQUIRED)]),
+    )
+
+
 def processing_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_AS_OF,
-                     store: str | None = None, providers=None, interval_s: float = 0.0) -> DataFrame:
+                     store: str | None = None, providers=None, interval_s: float = 0.0,
+                     incremental: bool = False) -> DataFrame:
     """Run one whole cycle at ``as_of`` and return its metrics row.
 
-    A failing stage stops the later ones; the row then has ``failures`` 1
-    and zero counts for stages not reached, and the next cycle catches up.
+    By default silver and gold are rebuilt from all of bronze after landing;
+    with ``incremental`` the landing stream appends only new winners to
+    silver (the result is the same) and gold is derived from that.  A
+    failing stage stops the later ones; the row then has ``failures`` 1 and
+    zero counts for stages not reached, and the next cycle catches up.
     """
     use_utc(spark)
     started = time.time()
@@ -67,15 +77,27 @@ def processing_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_
     try:
         base_bronze = read_table(spark, root, "bronze_news")
         before = base_bronze.select("article_id").distinct().count()
-        landing = TopicLanding(spark, work, clock=lambda: as_of)
+        if incremental:
+            write_initial_silver(base_bronze, work)
+            landing = TopicLanding(spark, work, on_valid=SilverUpdater(spark, work), clock=lambda: as_of)
+        else:
+            landing = TopicLanding(spark, work, clock=lambda: as_of)
         land_topic(spark, table_path(root, "topic_records"), work, f"{work}/_checkpoint", handler=landing)
-        landed = landed_bronze(spark, work)
         consumed = landing.consumed
-        gold = rebuild_tables(base_bronze.unionByName(landed), work)
+        if incremental:
+            silver_root = f"{work}/current"
+            current_silver(spark, work).write.mode("overwrite").parquet(table_path(silver_root, "silver_news"))
+            silver = read_table(spark, silver_root, "silver_news")
+            M.gold_news(silver).write.mode("overwrite").parquet(table_path(silver_root, "gold_news"))
+            gold = read_table(spark, silver_root, "gold_news")
+            check_tables(silver, gold)
+        else:
+            gold = rebuild_tables(base_bronze.unionByName(landed_bronze(spark, work)), work)
+            silver_root = work
         added = max(0, gold.count() - before)
         report = enrichment.enrich_backlog_cycle(
             spark, root, as_of=as_of, providers=providers, interval_s=interval_s, store=f"{work}/enrichment",
-            silver_root=work)
+            silver_root=silver_root)
         ai_calls = report.count()
     except Exception:
         logging.getLogger(__name__).exception("processing cycle at %s failed", as_of)
