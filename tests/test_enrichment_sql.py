@@ -22,3 +22,12 @@ CASES = [
 def test_matches_duckdb(spark, scale, job, statement, ordered):
     root = data_dir(scale)
     assert_same(job(spark, root), root, statement, ordered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,statement", [(enrichment.validate_enrichments, sql.VALIDATE_ENRICHMENTS_SQL),
+                                           (enrichment.resolve_attempts, sql.RESOLVE_ATTEMPTS_SQL)],
+                         ids=["validate_enrichments", "resolve_attempts"])
+def test_attempt_log_matches_duckdb(spark, scale, job, statement):
+    root = data_dir(scale)
+    assert_same(job(spark, root), root, statement)

@@ -50,3 +50,70 @@ SELECT feed_url,
        count(*) AS downloads
 FROM feed_fetches GROUP BY feed_url
 """
+
+_CHECKED_RESPONSES = """
+responses AS (
+  SELECT *, CASE WHEN json_valid(response) AND json_type(response) = 'OBJECT' THEN response END AS j
+  FROM model_attempts
+),
+typed AS (
+  SELECT *, json_type(j, '$.importance') AS t_imp, j->>'$.importance' AS s_imp,
+         json_type(j, '$.keywords') AS t_kw
+  FROM responses
+),
+scored AS (
+  SELECT *, CASE
+      WHEN t_imp IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN TRY_CAST(s_imp AS DOUBLE)
+      WHEN t_imp = 'DOUBLE' AND TRY_CAST(s_imp AS DOUBLE) = floor(TRY_CAST(s_imp AS DOUBLE)) THEN TRY_CAST(s_imp AS DOUBLE)
+      WHEN t_imp = 'VARCHAR' AND regexp_full_match(s_imp, '[0-9]+') THEN TRY_CAST(s_imp AS DOUBLE)
+    END AS imp
+  FROM typed
+),
+checked AS (
+  SELECT *, (j IS NOT NULL
+      AND imp BETWEEN 1 AND 10
+      AND coalesce(json_type(j, '$.summary') = 'VARCHAR', false)
+      AND coalesce(json_type(j, '$.reason') = 'VARCHAR', false)
+      AND coalesce(json_type(j, '$.category') = 'VARCHAR' AND j->>'$.category' IN
+          ('world', 'politics', 'business', 'tech', 'science', 'health', 'sports', 'entertainment', 'other'), false)
+      AND coalesce(json_type(j, '$.sentiment') = 'VARCHAR' AND j->>'$.sentiment' IN ('positive', 'neutral', 'negative'), false)
+      AND coalesce(t_kw = 'ARRAY' AND json_array_length(j, '$.keywords') BETWEEN 1 AND 8
+          AND list_bool_and(list_transform(json_extract(j, '$.keywords[*]'), lambda x: json_type(x) = 'VARCHAR')), false)
+    ) AS valid
+  FROM scored
+)
+"""
+
+VALIDATE_ENRICHMENTS_SQL = "WITH " + _CHECKED_RESPONSES + """
+SELECT run_at, article_id, attempt, valid,
+       CASE WHEN valid THEN j->>'$.summary' END AS summary,
+       CASE WHEN valid THEN CAST(imp AS INTEGER) END AS importance,
+       CASE WHEN valid THEN j->>'$.category' END AS category,
+       CASE WHEN valid THEN json_extract_string(j, '$.keywords[*]') END AS keywords,
+       CASE WHEN valid THEN j->>'$.sentiment' END AS sentiment,
+       CASE WHEN valid THEN j->>'$.reason' END AS reason
+FROM checked WHERE response IS NOT NULL
+"""
+
+RESOLVE_ATTEMPTS_SQL = "WITH " + _CHECKED_RESPONSES + """,
+latest AS (
+  SELECT c.* FROM checked c
+  WHERE run_at = (SELECT max(run_at) FROM model_attempts m WHERE m.article_id = c.article_id)
+),
+per_article AS (
+  SELECT article_id,
+         bool_or(error IS NULL AND valid) AS any_ok,
+         min(attempt) FILTER (WHERE error IS NULL AND valid) AS win_attempt,
+         count(DISTINCT model) FILTER (WHERE (lower(error) LIKE '%resource_exhausted%' OR lower(error) LIKE '%quota%')
+           AND model IN ('atlas/flash-lite-x', 'boreal/instant-8b-x')) AS quota_models,
+         max(attempt) AS last_attempt,
+         CAST(count(*) AS INTEGER) AS attempts
+  FROM latest GROUP BY article_id
+)
+SELECT p.article_id,
+       CASE WHEN p.any_ok THEN 'ok' WHEN p.quota_models = 2 THEN 'quota_exhausted' ELSE 'failed' END AS status,
+       CASE WHEN p.any_ok THEN (SELECT model FROM latest l WHERE l.article_id = p.article_id AND l.attempt = p.win_attempt) END AS model,
+       p.attempts,
+       CASE WHEN NOT p.any_ok THEN (SELECT error FROM latest l WHERE l.article_id = p.article_id AND l.attempt = p.last_attempt) END AS error
+FROM per_article p
+"""
