@@ -117,3 +117,27 @@ SELECT p.article_id,
        CASE WHEN NOT p.any_ok THEN (SELECT error FROM latest l WHERE l.article_id = p.article_id AND l.attempt = p.last_attempt) END AS error
 FROM per_article p
 """
+
+ENRICH_BATCH_SQL = "WITH " + _CHECKED_RESPONSES + """,
+per_run AS (
+  SELECT run_at, article_id,
+         bool_or(error IS NULL AND valid) AS any_ok,
+         count(DISTINCT model) FILTER (WHERE (lower(error) LIKE '%resource_exhausted%' OR lower(error) LIKE '%quota%')
+           AND model IN ('atlas/flash-lite-x', 'boreal/instant-8b-x')) AS quota_models,
+         min(attempted_at) AS first_at
+  FROM checked GROUP BY run_at, article_id
+),
+outcomes AS (
+  SELECT run_at, article_id,
+         CAST(row_number() OVER (PARTITION BY run_at ORDER BY first_at, article_id) - 1 AS INTEGER) AS position,
+         CASE WHEN any_ok THEN 'ok' WHEN quota_models = 2 THEN 'quota_exhausted' ELSE 'failed' END AS status
+  FROM per_run
+),
+stops AS (
+  SELECT run_at, min(position) AS stop_at FROM outcomes WHERE status = 'quota_exhausted' GROUP BY run_at
+)
+SELECT o.run_at, o.article_id, o.position,
+       CASE WHEN o.position > coalesce(s.stop_at, 1 << 30) THEN 'abandoned' ELSE o.status END AS status,
+       (CASE WHEN o.position > coalesce(s.stop_at, 1 << 30) THEN 'abandoned' ELSE o.status END) = 'ok' AS stored
+FROM outcomes o LEFT JOIN stops s USING (run_at)
+"""
