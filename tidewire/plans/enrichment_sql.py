@@ -141,3 +141,22 @@ SELECT o.run_at, o.article_id, o.position,
        (CASE WHEN o.position > coalesce(s.stop_at, 1 << 30) THEN 'abandoned' ELSE o.status END) = 'ok' AS stored
 FROM outcomes o LEFT JOIN stops s USING (run_at)
 """
+
+UPSERT_ENRICHMENTS_SQL = "WITH " + _CHECKED_RESPONSES + """,
+latest AS (
+  SELECT c.* FROM checked c
+  WHERE run_at = (SELECT max(run_at) FROM model_attempts m WHERE m.article_id = c.article_id)
+),
+winners AS (
+  SELECT * FROM latest WHERE error IS NULL AND valid
+  QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY attempt) = 1
+),
+results AS (
+  SELECT article_id, j->>'$.summary' AS summary, CAST(imp AS INTEGER) AS importance, j->>'$.category' AS category,
+         json_extract_string(j, '$.keywords[*]') AS keywords, j->>'$.sentiment' AS sentiment,
+         j->>'$.reason' AS reason, model, TIMESTAMPTZ '2026-03-20 00:00:00+00' AS processed_at
+  FROM winners
+)
+SELECT * FROM gold_ai_news WHERE article_id NOT IN (SELECT article_id FROM results)
+UNION ALL SELECT * FROM results
+"""
