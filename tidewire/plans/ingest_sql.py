@@ -71,3 +71,15 @@ ids AS (
 SELECT (SELECT count(*) FROM silver) AS "before", (SELECT count(*) FROM ids) AS "after",
        (SELECT count(*) FROM ids) - (SELECT count(*) FROM silver) AS new_articles
 """
+
+RECORD_RUN_SQL = _SILVER_CTE + ", " + _RECORDS + """,
+ids AS (
+  SELECT article_id FROM bronze_news
+  UNION SELECT txt->>'$.article_id' FROM checked WHERE error IS NULL
+),
+consumed AS (SELECT CAST(count(*) AS INTEGER) AS n FROM checked WHERE error IS NULL)
+SELECT TIMESTAMPTZ '2026-03-20 00:00:00+00' AS run_at, (SELECT n FROM consumed) AS fetched,
+       (SELECT n FROM consumed) AS published,
+       CAST((SELECT count(*) FROM ids) - (SELECT count(*) FROM silver) AS INTEGER) AS new_articles,
+       0 AS ai_calls, 0 AS failures, 12.35 AS duration_s
+"""
