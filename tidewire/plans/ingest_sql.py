@@ -83,3 +83,8 @@ SELECT TIMESTAMPTZ '2026-03-20 00:00:00+00' AS run_at, (SELECT n FROM consumed)
        CAST((SELECT count(*) FROM ids) - (SELECT count(*) FROM silver) AS INTEGER) AS new_articles,
        0 AS ai_calls, 0 AS failures, 12.35 AS duration_s
 """
+
+RESUME_INGEST_AFTER_STOP_SQL = "WITH " + _RECORDS + """
+SELECT partition AS kafka_partition, "offset" AS kafka_offset, txt->>'$.article_id' AS article_id, 1 AS landings
+FROM checked WHERE error IS NULL
+"""
