@@ -28,8 +28,10 @@ def test_matches_duckdb(spark, scale, job, statement, ordered):
 @pytest.mark.parametrize("job,statement", [(enrichment.validate_enrichments, sql.VALIDATE_ENRICHMENTS_SQL),
                                            (enrichment.resolve_attempts, sql.RESOLVE_ATTEMPTS_SQL),
                                            (enrichment.enrich_batch, sql.ENRICH_BATCH_SQL),
-                                           (enrichment.upsert_enrichments, sql.UPSERT_ENRICHMENTS_SQL)],
-                         ids=["validate_enrichments", "resolve_attempts", "enrich_batch", "upsert_enrichments"])
+                                           (enrichment.upsert_enrichments, sql.UPSERT_ENRICHMENTS_SQL),
+                                           (enrichment.infer_with_failover, sql.INFER_WITH_FAILOVER_SQL)],
+                         ids=["validate_enrichments", "resolve_attempts", "enrich_batch", "upsert_enrichments",
+                              "infer_with_failover"])
 def test_attempt_log_matches_duckdb(spark, scale, job, statement):
     root = data_dir(scale)
     assert_same(job(spark, root), root, statement)

@@ -160,3 +160,35 @@ results AS (
 SELECT * FROM gold_ai_news WHERE article_id NOT IN (SELECT article_id FROM results)
 UNION ALL SELECT * FROM results
 """
+
+INFER_WITH_FAILOVER_SQL = "WITH " + _CHECKED_RESPONSES + """,
+latest AS (
+  SELECT c.* FROM checked c
+  WHERE run_at = (SELECT max(run_at) FROM model_attempts m WHERE m.article_id = c.article_id)
+),
+calls AS (
+  SELECT a.article_id, CAST(k.k AS INTEGER) AS attempt,
+         CASE WHEN k.k % 2 = 0 THEN 'atlas/flash-lite-x' ELSE 'boreal/instant-8b-x' END AS model,
+         CASE WHEN l.article_id IS NULL THEN NULL WHEN l.error IS NULL THEN l.response END AS response,
+         CASE WHEN l.article_id IS NULL THEN 'no response'
+              WHEN l.error IS NOT NULL THEN l.error
+              WHEN NOT l.valid THEN 'invalid response: does not match the enrichment schema' END AS error
+  FROM (SELECT DISTINCT article_id FROM model_attempts) a
+  CROSS JOIN range(3) k(k)
+  LEFT JOIN latest l ON l.article_id = a.article_id AND l.attempt = k.k
+),
+flagged AS (
+  SELECT *, error IS NULL AS accepted,
+         response IS NULL AND (lower(error) LIKE '%resource_exhausted%' OR lower(error) LIKE '%quota%') AS quota
+  FROM calls
+),
+running AS (
+  SELECT *,
+    coalesce(bool_or(accepted) OVER w, false) AS accepted_before,
+    coalesce(count(DISTINCT CASE WHEN quota THEN model END) OVER w, 0) AS quota_models_before
+  FROM flagged
+  WINDOW w AS (PARTITION BY article_id ORDER BY attempt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT article_id, attempt, model, response, error FROM running
+WHERE NOT accepted_before AND quota_models_before < 2
+"""
