@@ -1,0 +1,44 @@
+"""Connected components of a link table, by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewire.llm.tables import stored
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on its smallest neighbour."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    below = links.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return below.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every linked node; the component is its smallest node.
+
+    ``links`` holds columns ``a`` and ``b`` in any direction and with repeats.
+    Both steps keep the components and only move links towards the smallest
+    node, so the table never grows and a node with very many links is summed
+    before it is shuffled.  Stops when a round changes nothing.
+    """
+    now = stored(
+        links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links"
+    )
+    mark = None
+    while True:
+        now = stored(_small_star(_large_star(now)), "links")
+        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if seen == mark:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        mark = seen
