@@ -10,6 +10,11 @@ Signatures are made per band of sizes.  A set signs in its own band and in the
 next one, where the larger of its possible partners sign too.  A set also leaves
 out its few emptiest ranges, which would match by chance; the domain is cut into
 twice as many more ranges, so that a shared one always remains.
+
+Texts that share a long passage share signatures without being similar.  Each set
+therefore carries the parities of its elements in ``PARITIES`` slots.  An element
+that only one of two sets has flips one slot, so the slots that differ never
+outnumber the elements that do, and a pair with too many is dropped unread.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.llm.components import components
@@ -27,7 +32,8 @@ from tidewire.llm.wordhash import mix64, shingle_hashes, text_chunks, words_of
 from tidewire.session import ship_package
 
 _SIGNED = "id long, n_shingles long, digest_a long, digest_b long, signatures array<long>"
-_SETS = "id long, shingles array<long>"
+_SETS = "id long, shingles array<long>, parities array<long>"
+PARITIES = 1024
 
 
 def size_band(n: int, percent: int) -> tuple[int, int]:
@@ -70,6 +76,18 @@ def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.n
             yield chunk.first + row, np.unique(shingle_hashes(own, words))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each slot holds an odd number of the set's elements, 64 slots to a number."""
+    slots = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(slots.astype(np.uint8)).view(np.uint64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can reach the threshold by their sizes and parities ``pa`` and ``pb``."""
+    differ = sum((F.bit_count(F.col("pa")[i].bitwiseXOR(F.col("pb")[i])) for i in range(PARITIES // 64)), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("na") + F.col("nb"))
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0] + [len(a) for a in arrays])
     flat = np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, np.int64)
@@ -98,7 +116,8 @@ def _set_maker(words: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [shingles for _, shingles in _shingle_sets(batch, words)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(made)], ["id", "shingles"])
+            columns = [batch.column("id"), _lists(made), _lists([parities(shingles) for shingles in made])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "shingles", "parities"])
 
     return make
 
@@ -155,17 +174,23 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
         texts.join(weight.select("id"), "id", "left_semi").mapInArrow(_set_maker(words), _SETS).dropDuplicates(["id"]),
         "sets",
     )
+    marks = stored(sets.select("id", F.size("shingles").alias("n"), "parities"), "marks")
     spokes = shared.select("signature", F.col("id").alias("a")).join(centres, "signature")
-    links = stored(_similar(spokes.where("a <> b").select("a", "b").distinct(), sets, percent), "links")
+    spokes = spokes.where("a <> b").select("a", "b").distinct()
+    links = stored(_similar(spokes, sets, percent), "links")
 
     joined = components(links)
     placed = shared.select("signature", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("signature", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     apart = stored(placed.join(split.where("lo < hi").select("signature"), "signature"), "apart")
-    a = apart.select("signature", F.col("id").alias("a"), F.col("component").alias("ca"))
-    b = apart.select("signature", F.col("id").alias("b"), F.col("component").alias("cb"))
-    rest = a.join(b, "signature").where("ca < cb").select("a", "b").distinct()
+    a, b = (
+        apart.join(marks, "id").select(
+            "signature", F.col("id").alias(x), F.col("component").alias(f"c{x}"), F.col("n").alias(f"n{x}"), F.col("parities").alias(f"p{x}")
+        )
+        for x in "ab"
+    )
+    rest = a.join(b, "signature").where((F.col("ca") < F.col("cb")) & _may_link(percent)).select("a", "b").distinct()
     every = links.unionByName(_similar(rest, sets, percent))
 
     final = components(every).select(F.col("node").alias("first_id"), "component")
