@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ FAN = 8
 BLOCK = 4096
 CENTRES = 32
 SAMPLE = 2048
+#: Query blocks whose balls are broadcast at once.
+BALLS = 4096
 
 
 @dataclass
@@ -214,14 +217,21 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataF
     )
 
     shape = "block string, centre array<double>, radius double, floor double"
-    q = raised.groupBy("block").applyInPandas(_ball, shape).select(F.struct("*").alias("q"))
-    d = data.groupBy("block").applyInPandas(_ball, shape).select(F.struct("*").alias("d"))
+    q = stored(raised.groupBy("block").applyInPandas(_ball, shape), "query-balls")
+    d = stored(data.groupBy("block").applyInPandas(_ball, shape), "data-balls")
     pairs = stored(_reaching(q, d), "pairs")
     return _top(_compared(pairs, raised, data, k), k).select("query_id", "rank", "vec_id", "score")
 
 
 def _reaching(q: DataFrame, d: DataFrame) -> DataFrame:
-    """Pairs of blocks whose bound reaches the query block's floor; one row per block on either side."""
+    """Pairs of blocks whose bound reaches the query block's floor.
+
+    There is one row per block on either side.  Query blocks are broadcast
+    ``BALLS`` at a time and compared with the data blocks where these are read.
+    """
+    passes = 1 + q.count() // BALLS
+    part = F.pmod(F.xxhash64("block"), F.lit(passes))
+    data = d.select(F.struct("*").alias("d"))
 
     def dot(a: str, b: str) -> str:
         return f"aggregate(zip_with({a}, {b}, (x, y) -> x * y), 0D, (s, x) -> s + x)"
@@ -229,7 +239,8 @@ def _reaching(q: DataFrame, d: DataFrame) -> DataFrame:
     size = {s: f"sqrt({dot(f'{s}.centre', f'{s}.centre')})" for s in "qd"}
     bound = f"{dot('q.centre', 'd.centre')} + {size['q']} * d.radius + {size['d']} * q.radius + q.radius * d.radius"
     reach = F.expr(f"({bound}) * (1 + sign({bound}) * 1e-6) + 1e-3 >= q.floor")
-    return q.join(d, reach).select(F.col("q.block").alias("query_block"), F.col("d.block").alias("data_block"))
+    found = [data.join(F.broadcast(q.where(part == i).select(F.struct("*").alias("q"))), reach) for i in range(passes)]
+    return reduce(DataFrame.unionByName, found).select(F.col("q.block").alias("query_block"), F.col("d.block").alias("data_block"))
 
 
 def embedding_neighbours(spark: SparkSession, root: str, every: int = 20, k: int = 20) -> DataFrame:
