@@ -14,20 +14,18 @@ def one(spark, expr, schema, rows):
     return [r[0] for r in spark.createDataFrame(rows, schema).select(expr).collect()]
 
 
-def test_guid_wins_over_link(spark):
-    ids = one(spark, mint_article_id(F.col("g"), F.col("l"), F.col("s"), F.col("p")),
-              "g string, l string, s string, p timestamp",
-              [("guid-1", "https://x/1", "s", None), ("guid-1", "https://x/2", "s", None)])
-    assert ids[0] == ids[1] and len(ids[0]) == 64
+def minted(spark, *entries):
+    return one(spark, mint_article_id(F.col("g"), F.col("l"), F.col("s"), F.col("p")), "g string, l string, s string, p timestamp", entries)
 
 
-def test_link_is_the_fallback_and_dates_split_composites(spark):
-    t1, t2 = dt.datetime(2026, 7, 14), dt.datetime(2026, 7, 15)
-    ids = one(spark, mint_article_id(F.col("g"), F.col("l"), F.col("s"), F.col("p")),
-              "g string, l string, s string, p timestamp",
-              [(None, "https://x/a", "s", t1), (None, "https://x/a", "s", t2), (None, None, "s", t1), (None, None, "s", t2)])
-    assert ids[0] == ids[1]
-    assert ids[2] != ids[3]
+def test_identity_uses_the_first_field_that_is_there(spark):
+    # made-up entries that differ in one field each
+    noon, dusk = dt.datetime(2026, 3, 4, 12), dt.datetime(2026, 3, 4, 18)
+    ids = minted(spark, ("tag:7", "http://n.example/7", "n", noon), ("tag:7", None, "m", dusk),
+                 (None, "http://n.example/7", "n", noon), (None, "http://n.example/7", "m", dusk),
+                 (None, None, "n", noon), (None, None, "n", dusk), (None, None, "m", noon))
+    assert ids[0] == ids[1] and ids[2] == ids[3]
+    assert len(set(ids)) == 5 and {len(i) for i in ids} == {64}
 
 
 def test_known_identity_hashes(spark):
@@ -101,8 +99,12 @@ def test_like_term_wildcards_and_backslash(spark):
 
 
 def test_quota_classification(spark):
-    texts = ["429 RESOURCE_EXHAUSTED. quota exceeded", "Rate limit reached ... quota",
-             "connection reset by peer", "3 validation errors for AIPayload", None]
-    expected = [True, True, False, False, False]
-    assert [is_quota_error(t) for t in texts] == expected
-    assert one(spark, quota_error(F.col("e")), "e string", [(t,) for t in texts]) == expected
+    cases = {"Daily QUOTA used up": True, "code=resource_exhausted": True, "read timed out": False, "": False, None: False}
+    assert [is_quota_error(text) for text in cases] == list(cases.values())
+    assert one(spark, quota_error(F.col("e")), "e string", [(text,) for text in cases]) == list(cases.values())
+
+
+def test_greek_capitals_match_either_small_sigma(spark):
+    rows = [("ΟΔΟΣΑΚΙ",), ("οδος",), ("οδό",)]
+    for term in ("ΟΔΟΣ", "οδος", "οδοσ"):
+        assert one(spark, contains_term(F.col("t"), term), "t string", rows) == [True, True, False]

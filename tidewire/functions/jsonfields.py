@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 def single_object(text: Column) -> Column:
     """The variant of ``text`` when it holds exactly one JSON object, else null.
 
-    The text is wrapped in brackets before parsing so that trailing text
-    after the object (which the parser would otherwise ignore) makes the
-    parse fail; the wrapper must then hold one element, an object.
+    The parser ignores what follows the first JSON value.  So the text becomes
+    the first element of an array whose second is a hash of the text, and must
+    be read as an object with that hash right behind it.  Text that closes the
+    array early can't hold its own hash.  Repeated keys keep the last value
+    (see ``session.use_utc``).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    mark = F.sha2(text.cast("binary"), 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     is_object = F.schema_of_variant(first).startswith("OBJECT<")
-    only_one = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(is_object & only_one, first)
+    marked = F.try_variant_get(wrapped, "$[1]", "string") == mark
+    return F.when(F.coalesce(is_object & marked, F.lit(False)), first)
 
 
 def field_type(obj: Column, key: str) -> Column:

@@ -54,11 +54,12 @@ def like_pattern(term: str) -> str:
 def contains_term(col: Column, term: str) -> Column:
     """Case-insensitive (Unicode lower case) LIKE-style containment of ``term``.
 
-    An empty term matches nothing.
+    Both forms of the Greek small sigma count as one, since a capital stands for
+    either.  An empty term matches nothing.
     """
     if term == "":
         return F.lit(False)
-    return F.lower(col).like(like_pattern(term.lower()))
+    return F.replace(F.lower(col), F.lit("ς"), F.lit("σ")).like(like_pattern(term.lower().replace("ς", "σ")))
 
 
 def lossy_utf8(col: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time: date, T or space, hh:mm[:ss[.fraction]], optional zone.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 # RFC 822 date-time: optional weekday and comma, day, month abbreviation,
 # 2- or 4-digit year, hh:mm[:ss], zone.
@@ -40,7 +40,8 @@ def iso_instant(col: Column) -> Column:
     zone-less text.
     """
     text = strip_ws(col)
-    return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(F.regexp_replace(text, " ", "T")))
+    spelled = F.regexp_replace(F.regexp_replace(text, " ", "T"), r"([+-]\d{2})(\d{2})$", "$1:$2")
+    return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(spelled))
 
 
 def _month_number(name: Column) -> Column:

@@ -157,7 +157,7 @@ def enrich_batch(attempts: DataFrame, providers: list[str] = PROVIDERS) -> DataF
     positioned = outcomes.join(first_seen, ["run_at", "article_id"]).withColumn(
         "position", (F.row_number().over(run.orderBy("_first", "article_id")) - 1).cast("int"))
     stop_at = F.min(F.when(F.col("status") == "quota_exhausted", F.col("position"))).over(run)
-    status = F.when(F.col("position") > F.coalesce(stop_at, F.lit(1 << 30)), F.lit("abandoned")).otherwise(F.col("status"))
+    status = F.when(stop_at.isNotNull() & (F.col("position") > stop_at), F.lit("abandoned")).otherwise(F.col("status"))
     return positioned.select(
         "run_at", "article_id", "position", status.alias("status"), (status == "ok").alias("stored"))
 

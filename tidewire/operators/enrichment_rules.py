@@ -33,9 +33,15 @@ DIGITS = r"^[0-9]+\z"
 OUTPUT_FIELDS = ["summary", "importance", "category", "keywords", "sentiment", "reason"]
 
 
+def strip_unicode_space(text: Column) -> Column:
+    """Remove surrounding white space of any kind, as ``str.strip`` does in the worker check."""
+    space = r"[\s\x0b\x1c-\x1f\x85\p{Z}]+"
+    return F.regexp_replace(text, f"^{space}|{space}\\z", "")
+
+
 def _importance(t: Column, obj: Column) -> Column:
     as_text = F.try_variant_get(obj, "$.importance", "string")
-    as_number = F.try_variant_get(obj, "$.importance", "decimal(38,9)")
+    as_number = F.try_variant_get(obj, "$.importance", "decimal(38,28)")
     integral = (as_number == F.floor(as_number))
     value = (
         F.when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), as_number)
@@ -52,7 +58,7 @@ def with_enrichment_fields(df: DataFrame, response: str = "response", name: str
     The response is parsed once and each field's JSON type read once, in
     projections of their own, before the checks combine them.
     """
-    parsed = df.select("*", single_object(F.col(response)).alias("_eobj"))
+    parsed = df.select("*", single_object(strip_unicode_space(F.col(response))).alias("_eobj"))
     obj = F.col("_eobj")
     typed = parsed.select(
         "*",

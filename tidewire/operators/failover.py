@@ -26,6 +26,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tidewire.operators.enrichment_rules import is_quota_error, parse_enrichment
 
+#: Tasks that call models at once when calls are paced.
+PACED_TASKS = 4
+
 ATTEMPT_LOG = StructType([
     StructField("queue_pos", LongType()),
     StructField("article_id", StringType()),
@@ -136,8 +139,11 @@ def infer_with_failover(articles: DataFrame, providers: list[Provider], max_atte
                         interval_s: float = 0.0, stop_on_quota: bool = False) -> DataFrame:
     """One row per model call made for ``articles`` (see the module notes).
 
-    Each task paces its own calls, so with ``p`` tasks running at once the
-    overall rate is ``p / interval_s``; size the partitions to the quota.
+    ``interval_s`` is the time between calls overall.  Articles are dealt to
+    ``PACED_TASKS`` tasks, and each waits that many intervals.  With
+    ``stop_on_quota`` the articles come in order in one partition, which waits one.
     """
+    if interval_s > 0 and not stop_on_quota:
+        articles, interval_s = articles.repartition(PACED_TASKS), interval_s * PACED_TASKS
     fn = failover_calls(providers, max_attempts, interval_s, stop_on_quota)
     return articles.mapInPandas(fn, ATTEMPT_LOG)

@@ -3,7 +3,8 @@ enrich the backlog within budget, and append the cycle's metrics row.
 
 Stored tables are read from ``root``; everything the cycle writes goes to
 ``store`` (by default a fresh folder under the shared folder), with the
-stored tables as the base it extends.
+stored tables as the base it extends.  Cycles that share a ``store`` go on from
+each other: what earlier ones landed, enriched and spent counts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tidewire.plans.ingest import land_topic, run_row
 from tidewire.session import fresh_dir, use_utc
 from tidewire.streaming.ingest import TopicLanding, landed_bronze
 from tidewire.streaming.silver import SilverUpdater, current_silver, write_initial_silver
-from tidewire.tables import read_table, table_path
+from tidewire.tables import read_parquet_if_present, read_table, table_path
 
 UTC = dt.timezone.utc
 CYCLE_AS_OF = dt.datetime(2026, 3, 18, 1, 0, tzinfo=UTC)
@@ -74,15 +75,20 @@ def processing_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_
     work = store or fresh_dir(spark, "cycle")
     consumed = added = ai_calls = 0
     failed = False
+    runs = table_path(work, "pipeline_runs")
+    if read_parquet_if_present(spark, runs) is None:
+        read_table(spark, root, "pipeline_runs").write.parquet(runs)
     try:
         base_bronze = read_table(spark, root, "bronze_news")
-        before = base_bronze.select("article_id").distinct().count()
+        before = base_bronze.unionByName(landed_bronze(spark, work)).select("article_id").distinct().count()
         if incremental:
-            write_initial_silver(base_bronze, work)
+            if read_parquet_if_present(spark, table_path(work, "silver_news")) is None:
+                write_initial_silver(base_bronze, work)
             landing = TopicLanding(spark, work, on_valid=SilverUpdater(spark, work), clock=lambda: as_of)
         else:
             landing = TopicLanding(spark, work, clock=lambda: as_of)
-        land_topic(spark, table_path(root, "topic_records"), work, f"{work}/_checkpoint", handler=landing)
+        if read_parquet_if_present(spark, table_path(root, "topic_records")) is not None:
+            land_topic(spark, table_path(root, "topic_records"), work, f"{work}/_checkpoint", handler=landing)
         consumed = landing.consumed
         if incremental:
             silver_root = f"{work}/current"
@@ -97,14 +103,13 @@ def processing_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_
         added = max(0, gold.count() - before)
         report = enrichment.enrich_backlog_cycle(
             spark, root, as_of=as_of, providers=providers, interval_s=interval_s, store=f"{work}/enrichment",
-            silver_root=silver_root)
+            silver_root=silver_root, runs_root=work)
         ai_calls = report.count()
     except Exception:
         logging.getLogger(__name__).exception("processing cycle at %s failed", as_of)
         failed = True
     row = run_row(spark, as_of, consumed, added, ai_calls, failed, time.time() - started)
-    base = read_table(spark, root, "pipeline_runs")
-    base.unionByName(row).write.mode("overwrite").parquet(table_path(work, "pipeline_runs"))
+    row.write.mode("append").parquet(runs)
     return row
 
 

@@ -119,7 +119,8 @@ def infer_with_failover(spark: SparkSession, root: str, providers: list[Provider
 def enrich_backlog_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_AS_OF,
                          providers: list[Provider] | None = None, interval_s: float = 0.0,
                          daily: int = E.DAILY_BUDGET, per_cycle: int = E.PER_CYCLE,
-                         store: str | None = None, silver_root: str | None = None) -> DataFrame:
+                         store: str | None = None, silver_root: str | None = None,
+                         runs_root: str | None = None) -> DataFrame:
     """Select the cycle's queue within budget, call the models, upsert the successes.
 
     Returns one row per queued article with its status (ok, failed,
@@ -127,15 +128,21 @@ def enrich_backlog_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CY
     importance and category.  The attempt log is written once and every
     result is derived from it.  ``silver_root`` names a folder holding an
     already written silver table; by default silver is derived from bronze.
+    ``runs_root`` names a folder holding the runs that count towards the day's
+    budget.  A ``store`` keeps its enrichments: a later call with the same one
+    doesn't ask about them again.
     """
     use_utc(spark)
     work = store or fresh_dir(spark, "enrich-cycle")
-    limit = cycle_limit(spark, root, as_of, daily, per_cycle)
-    enrichments = read_table(spark, root, "gold_ai_news")
+    limit = cycle_limit(spark, runs_root or root, as_of, daily, per_cycle)
+    stored = EnrichmentLog(spark, f"{work}/gold_ai_news", base=read_table(spark, root, "gold_ai_news"))
+    enrichments = stored.current()
     articles = read_table(spark, silver_root, "silver_news") if silver_root else silver(spark, root)
     picked = E.queue(articles, enrichments, limit)
-    ordered = picked.withColumn(
-        "queue_pos", F.row_number().over(Window.orderBy(*E.queue_order())).cast("bigint"))
+    queue_path = fresh_dir(spark, "queue")
+    picked.withColumn(
+        "queue_pos", F.row_number().over(Window.orderBy(*E.queue_order())).cast("bigint")).write.parquet(queue_path)
+    ordered = spark.read.parquet(queue_path)
     prompts = E.build_prompts(ordered.select("article_id", "title", "source", "content_clean"))
     calls_in = (
         ordered.select("queue_pos", "article_id")
@@ -145,15 +152,16 @@ def enrich_backlog_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CY
         .repartition(1).sortWithinPartitions("queue_pos")
     )
     log = call_models(calls_in, providers or replay_providers(), E.MAX_ATTEMPTS, interval_s, stop_on_quota=True)
-    log.write.mode("overwrite").parquet(f"{work}/attempt_log")
-    written = spark.read.parquet(f"{work}/attempt_log")
+    log_path = fresh_dir(spark, "attempt-log")
+    log.write.parquet(log_path)
+    written = spark.read.parquet(log_path)
     outcomes = E.resolve_attempts(written)
     results = outcomes.where(F.col("status") == "ok").select(
         "article_id",
         *[F.col(f"fields.{f}").alias(f) for f in E.OUTPUT_FIELDS],
         "model", E.ts_lit(as_of).alias("processed_at"),
     )
-    EnrichmentLog(spark, f"{work}/gold_ai_news", base=enrichments).append(results)
+    stored.append(results)
     report = ordered.select("article_id", "queue_pos").join(outcomes, "article_id", "left").orderBy("queue_pos")
     return report.select(
         "article_id",

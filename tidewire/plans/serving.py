@@ -262,7 +262,10 @@ def statistics_page(spark: SparkSession, root: str) -> DataFrame:
         F.when(gid == 1, F.col("category")).otherwise(F.col("importance").cast("string")).alias("label"),
         "articles",
     )
-    return Q.union_all([article_rows, totals, charts])
+    # Headlines stay when a table is empty and its grouping sets have no rows.
+    zeros = spark.range(1).select(F.explode(F.array(*map(F.lit, ("articles", "enriched", "alerts")))).alias("label")).select(
+        F.lit("headline").alias("panel"), "label", F.lit(0).cast("bigint").alias("articles"))
+    return Q.union_all([article_rows, totals, charts, zeros]).groupBy("panel", "label").agg(F.sum("articles").alias("articles"))
 
 
 def ops_page(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 3, 18, 12, 0, tzinfo=UTC)) -> DataFrame:

@@ -16,8 +16,11 @@ def use_utc(spark: SparkSession) -> None:
     Every time in the data model is a UTC instant; hours, days and
     minute-precision text are all defined in UTC, so queries set it before
     planning instead of trusting whatever zone the session was opened with.
+    JSON objects that repeat a key are read with its last value, as most
+    readers do, instead of being rejected.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -38,8 +38,10 @@ def _batch_dir(root: str, name: str, batch_id: int) -> str:
     return f"{table_path(root, name)}/{BATCH_COLUMN}={batch_id}"
 
 
-def landed_keys(spark: SparkSession, store: str, before_batch: int, lo: int, hi: int) -> DataFrame | None:
-    """(partition, offset) of records landed by earlier batches within an offset range.
+def landed_keys(spark: SparkSession, store: str, before_batch: int, lo: int, hi: int, topic: str = TOPIC) -> DataFrame | None:
+    """(topic, partition, offset) of records landed by earlier batches within an offset range.
+
+    Bronze rows don't say their topic: a store takes one, named by ``topic``.
 
     The range filter reaches the Parquet scan, so row groups of other
     offsets are skipped by their statistics.
@@ -53,7 +55,7 @@ def landed_keys(spark: SparkSession, store: str, before_batch: int, lo: int, hi:
         df = landed.where(
             (F.col(BATCH_COLUMN) < before_batch) & F.col(off).between(lo, hi)
         )
-        topic_col = F.lit(TOPIC) if name == "bronze_news" else F.col("source_topic")
+        topic_col = F.lit(topic) if name == "bronze_news" else F.col("source_topic")
         frames.append(df.select(topic_col.alias("topic"), F.col(part).alias("partition"), F.col(off).alias("offset")))
     if not frames:
         return None
@@ -109,12 +111,10 @@ class TopicLanding:
         records = batch.dropDuplicates(RECORD_KEY)
         if any(read_parquet_if_present(self.spark, table_path(self.store, n)) is not None
                for n in ("bronze_news", "dead_letters")):
-            bounds = records.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-            if bounds is None or bounds.lo is None:
-                if self.after_write:
-                    self.after_write(batch_id)
-                return
-            earlier = landed_keys(self.spark, self.store, batch_id, bounds.lo, bounds.hi)
+            bounds = records.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.min("topic").alias("topic")).first()
+            earlier = None
+            if bounds.lo is not None:
+                earlier = landed_keys(self.spark, self.store, batch_id, bounds.lo, bounds.hi, bounds.topic)
             if earlier is not None:
                 records = records.join(earlier, RECORD_KEY, "left_anti")
         seen = Observation(f"landing-{batch_id}")
@@ -146,7 +146,9 @@ def start_landing(spark: SparkSession, stream: DataFrame, store: str, checkpoint
 
 def landed_bronze(spark: SparkSession, store: str) -> DataFrame:
     """The bronze rows landed into ``store`` (with the batch id column dropped)."""
-    df = spark.read.parquet(table_path(store, "bronze_news"))
+    df = read_parquet_if_present(spark, table_path(store, "bronze_news"))
+    if df is None:
+        return spark.createDataFrame([], BRONZE_NEWS)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_NEWS.fields])
 
 

@@ -39,12 +39,15 @@ class SilverUpdater:
 
     def __call__(self, valid: DataFrame, batch_id: int, landed_at: dt.datetime) -> None:
         path = table_path(self.store, "silver_news")
+        rows = bronze_rows(valid, landed_at)
+        # Silver's ids are filtered by the small batch where they are read, and only the hits move.
         known = (
             self.spark.read.parquet(path)
             .where(F.col(BATCH_COLUMN) != batch_id)
             .select("article_id")
+            .join(rows.select("article_id").distinct(), "article_id", "left_semi")
         )
-        fresh = M.silver_news(bronze_rows(valid, landed_at)).join(known, "article_id", "left_anti")
+        fresh = M.silver_news(rows).join(known, "article_id", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
