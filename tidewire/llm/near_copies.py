@@ -27,11 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.llm.components import components
-from tidewire.llm.tables import corpus_table, stored
+from tidewire.llm.tables import by_ids, corpus_table, stored
 from tidewire.llm.wordhash import mix64, shingle_hashes, text_chunks, words_of
 from tidewire.session import ship_package
 
-_SIGNED = "id long, n_shingles long, digest_a long, digest_b long, signatures array<long>"
+_DIGESTS = "id long, n_shingles long, digest_a long, digest_b long"
+_SIGNED = "id long, signatures array<long>"
 _SETS = "id long, shingles array<long>, parities array<long>"
 PARITIES = 1024
 
@@ -82,6 +83,10 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(slots.astype(np.uint8)).view(np.uint64)
 
 
+def _marked(marks: DataFrame, x: str) -> DataFrame:
+    return marks.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("parities").alias(f"p{x}"))
+
+
 def _may_link(percent: int) -> Column:
     """Whether sets ``a`` and ``b`` can reach the threshold by their sizes and parities ``pa`` and ``pb``."""
     differ = sum((F.bit_count(F.col("pa")[i].bitwiseXOR(F.col("pb")[i])) for i in range(PARITIES // 64)), F.lit(0))
@@ -94,21 +99,28 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
-def _signer(words: int, percent: int):
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digester(words: int):
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, signed = [], [], [], []
+            sizes, first, second = [], [], []
             for _, shingles in _shingle_sets(batch, words):
                 sizes.append(len(shingles))
                 first.append(int(mix64(shingles).sum(dtype=np.uint64)))
                 second.append(int(mix64(~shingles).sum(dtype=np.uint64)))
-                signed.append(signatures(shingles, percent) if len(shingles) else shingles)
             digests = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), *digests, _lists(signed)],
-                ["id", "n_shingles", "digest_a", "digest_b", "signatures"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), *digests], ["id", "n_shingles", "digest_a", "digest_b"]
             )
 
+    return digest
+
+
+def _signer(words: int, percent: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signed = [signatures(shingles, percent) if len(shingles) else shingles for _, shingles in _shingle_sets(batch, words)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(signed)], ["id", "signatures"])
+
     return sign
 
 
@@ -152,18 +164,18 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
     spark = texts.sparkSession
     ship_package(spark)
     texts = texts.select(F.col("id").cast("long"), "text").where("id is not null")
-    signed = stored(texts.mapInArrow(_signer(words, percent), _SIGNED), "signed")
+    digests = stored(texts.mapInArrow(_digester(words), _DIGESTS), "digests")
     digest = ["digest_a", "digest_b", "n_shingles"]
-    firsts = signed.where("n_shingles > 0").groupBy(*digest).agg(F.min("id").alias("first_id"))
+    firsts = stored(digests.where("n_shingles > 0").groupBy(*digest).agg(F.min("id").alias("first_id")), "firsts")
 
-    once = signed.join(firsts.select(F.col("first_id").alias("id")), "id", "left_semi").select(
-        "id", F.explode("signatures").alias("signature")
-    )
+    copies = stored(digests.join(firsts, digest).where("id <> first_id").select("id").distinct(), "copies")
+    signed = by_ids(texts, copies, "left_anti").mapInArrow(_signer(words, percent), _SIGNED)
+    once = signed.select("id", F.explode("signatures").alias("signature"))
     together = Window.partitionBy("signature")
     shared = stored(
         once.distinct().withColumn("members", F.count("*").over(together)).where("members > 1"), "shared"
     )
-    weight = shared.groupBy("id").agg(F.sum("members").alias("weight"))
+    weight = stored(shared.groupBy("id").agg(F.sum("members").alias("weight")), "weights")
     centres = (
         shared.join(weight, "id")
         .groupBy("signature")
@@ -171,13 +183,15 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .select("signature", (-F.col("top.least")).alias("b"))
     )
     sets = stored(
-        texts.join(weight.select("id"), "id", "left_semi").mapInArrow(_set_maker(words), _SETS).dropDuplicates(["id"]),
+        by_ids(texts, weight.select("id"), "left_semi").mapInArrow(_set_maker(words), _SETS).dropDuplicates(["id"]),
         "sets",
     )
     marks = stored(sets.select("id", F.size("shingles").alias("n"), "parities"), "marks")
     spokes = shared.select("signature", F.col("id").alias("a")).join(centres, "signature")
     spokes = spokes.where("a <> b").select("a", "b").distinct()
-    links = stored(_similar(spokes, sets, percent), "links")
+    for x in "ab":
+        spokes = spokes.join(_marked(marks, x), x)
+    links = stored(_similar(spokes.where(_may_link(percent)).select("a", "b"), sets, percent), "links")
 
     joined = components(links)
     placed = shared.select("signature", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
@@ -185,9 +199,7 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
     split = placed.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     apart = stored(placed.join(split.where("lo < hi").select("signature"), "signature"), "apart")
     a, b = (
-        apart.join(marks, "id").select(
-            "signature", F.col("id").alias(x), F.col("component").alias(f"c{x}"), F.col("n").alias(f"n{x}"), F.col("parities").alias(f"p{x}")
-        )
+        apart.select("signature", F.col("id").alias(x), F.col("component").alias(f"c{x}")).join(_marked(marks, x), x)
         for x in "ab"
     )
     rest = a.join(b, "signature").where((F.col("ca") < F.col("cb")) & _may_link(percent)).select("a", "b").distinct()
@@ -196,7 +208,7 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
     final = components(every).select(F.col("node").alias("first_id"), "component")
     named = firsts.join(final, "first_id", "left").select(*digest, F.coalesce("component", "first_id").alias("named"))
     return (
-        signed.select("id", *digest)
+        digests.select("id", *digest)
         .join(named, digest, "left")
         .select("id", "n_shingles", F.coalesce("named", "id").alias("component_id"))
     )

@@ -25,6 +25,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Ids that one broadcast may hold, about 16 MB.
+BROADCAST_IDS = 1 << 20
+
+
+def by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Rows whose id is among the stored, unique ``ids`` (``left_semi``) or isn't (``left_anti``).
+
+    Few ids are sent to the rows, which then stay where they are; many are joined
+    by a shuffle of both.
+    """
+    few = ids.count() <= BROADCAST_IDS
+    return rows.join(F.broadcast(ids) if few else ids, "id", how)
+
+
 def id_remainder(key: str, parts: int) -> Column:
     """CRC-32 of the key's decimal text modulo ``parts``: a stable way to hold rows out."""
     return F.crc32(F.col(key).cast("string")) % parts
