@@ -2,9 +2,10 @@
 
 Two sets whose Jaccard similarity reaches the threshold differ in at most ``k``
 elements, and ``k`` follows from their sizes.  Cut the hash domain into more
-than ``k`` ranges: at least one range then holds the same elements in both sets.
-Each set is signed once per range with the hash of what it holds there, so every
-similar pair shares a signature and no threshold guess is involved.
+than ``k / 2`` ranges: in at least one of them the sets differ in one element at
+most.  Cut each range into three parts: two of the parts then hold the same in
+both sets.  Each set is signed with the hash of every two parts of every range, so
+each similar pair shares a signature and no threshold guess is involved.
 
 Signatures are made per band of sizes.  A set signs in its own band and in the
 next one, where the larger of its possible partners sign too.  A set also leaves
@@ -48,7 +49,11 @@ def size_band(n: int, percent: int) -> tuple[int, int]:
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one set, given its distinct hashes in rising order."""
     band, top = size_band(len(shingles), percent)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(shingles + np.uint64(1)), dtype=np.uint64)])
+    mixed = mix64(shingles + np.uint64(1))
+    part = (mixed >> np.uint64(32)) % np.uint64(3)
+    sums = np.zeros((3, len(shingles) + 1), np.uint64)
+    for omitted in range(3):
+        np.cumsum(np.where(part == omitted, np.uint64(0), mixed), out=sums[omitted, 1:])
     found = []
     for step in (0, 1):
         if step:
@@ -56,15 +61,14 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * top * (100 - percent) // (100 + percent)
         if not differ:
             continue
-        spare = 1 + differ // 16
-        ranges = differ + 1 + 2 * spare
-        width = (1 << 64) // ranges
-        cuts = np.arange(1, ranges, dtype=np.uint64) * np.uint64(width)
+        spare = differ // 16
+        ranges = differ // 2 + 1 + 2 * spare
+        cuts = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges if ranges > 1 else 0)
         at = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
         kept = np.sort(np.argsort(np.diff(at), kind="stable")[spare:])
-        place = kept.astype(np.uint64) + np.uint64(band << 32)
-        found.append(mix64((sums[at[kept + 1]] - sums[at[kept]]) ^ mix64(place)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        place = mix64(kept.astype(np.uint64) + np.uint64(band << 32))
+        found += [mix64((sums[i, at[kept + 1]] - sums[i, at[kept]]) ^ place) + np.uint64(i) for i in range(3)]
+    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -173,7 +177,7 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
     once = signed.select("id", F.explode("signatures").alias("signature"))
     together = Window.partitionBy("signature")
     shared = stored(
-        once.distinct().withColumn("members", F.count("*").over(together)).where("members > 1"), "shared"
+        once.withColumn("members", F.count("*").over(together)).where("members > 1"), "shared"
     )
     weight = stored(shared.groupBy("id").agg(F.sum("members").alias("weight")), "weights")
     centres = (
