@@ -2,10 +2,9 @@
 
 Two sets whose Jaccard similarity reaches the threshold differ in at most ``k``
 elements, and ``k`` follows from their sizes.  Cut the hash domain into more
-than ``k / 2`` ranges: in at least one of them the sets differ in one element at
-most.  Cut each range into three parts: two of the parts then hold the same in
-both sets.  Each set is signed with the hash of every two parts of every range, so
-each similar pair shares a signature and no threshold guess is involved.
+than ``k`` ranges: at least one range then holds the same elements in both sets.
+Each set is signed once per range with the hash of what it holds there, so every
+similar pair shares a signature and no threshold guess is involved.
 
 Signatures are made per band of sizes.  A set signs in its own band and in the
 next one, where the larger of its possible partners sign too.  A set also leaves
@@ -34,7 +33,8 @@ from tidewire.session import ship_package
 
 _DIGESTS = "id long, n_shingles long, digest_a long, digest_b long"
 _SIGNED = "id long, signatures array<long>"
-_SETS = "id long, shingles array<long>, parities array<long>"
+_MARKS = "id long, n long, parities array<long>"
+_SETS = "id long, shingles array<long>"
 PARITIES = 1024
 
 
@@ -49,11 +49,7 @@ def size_band(n: int, percent: int) -> tuple[int, int]:
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one set, given its distinct hashes in rising order."""
     band, top = size_band(len(shingles), percent)
-    mixed = mix64(shingles + np.uint64(1))
-    part = (mixed >> np.uint64(32)) % np.uint64(3)
-    sums = np.zeros((3, len(shingles) + 1), np.uint64)
-    for omitted in range(3):
-        np.cumsum(np.where(part == omitted, np.uint64(0), mixed), out=sums[omitted, 1:])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(shingles + np.uint64(1)), dtype=np.uint64)])
     found = []
     for step in (0, 1):
         if step:
@@ -61,13 +57,14 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * top * (100 - percent) // (100 + percent)
         if not differ:
             continue
-        spare = differ // 16
-        ranges = differ // 2 + 1 + 2 * spare
-        cuts = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges if ranges > 1 else 0)
+        spare = 1 + differ // 16
+        ranges = differ + 1 + 2 * spare
+        width = (1 << 64) // ranges
+        cuts = np.arange(1, ranges, dtype=np.uint64) * np.uint64(width)
         at = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
         kept = np.sort(np.argsort(np.diff(at), kind="stable")[spare:])
-        place = mix64(kept.astype(np.uint64) + np.uint64(band << 32))
-        found += [mix64((sums[i, at[kept + 1]] - sums[i, at[kept]]) ^ place) + np.uint64(i) for i in range(3)]
+        place = kept.astype(np.uint64) + np.uint64(band << 32)
+        found.append(mix64((sums[at[kept + 1]] - sums[at[kept]]) ^ mix64(place)))
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
@@ -132,14 +129,29 @@ def _set_maker(words: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [shingles for _, shingles in _shingle_sets(batch, words)]
-            columns = [batch.column("id"), _lists(made), _lists([parities(shingles) for shingles in made])]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "shingles", "parities"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(made)], ["id", "shingles"])
 
     return make
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets reach the threshold, compared element by element."""
+def _marker(words: int):
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [(len(shingles), parities(shingles)) for _, shingles in _shingle_sets(batch, words)]
+            columns = [batch.column("id"), pa.array([n for n, _ in made], pa.int64()), _lists([slots for _, slots in made])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "parities"])
+
+    return mark
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets reach the threshold, compared element by element.
+
+    Only texts in some pair are cut into shingles again.
+    """
+    pairs = stored(pairs, "pairs")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+    sets = stored(by_ids(texts, ids, "left_semi").mapInArrow(_set_maker(words), _SETS), "sets")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
@@ -161,9 +173,9 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
     links reach.  Null and empty texts and texts without words have no shingles
     and stand alone.  Equal texts under one id give equal rows.
 
-    Equal sets are one candidate.  Sets that share a signature are first compared
-    with the one of them that shares the most, which joins up a large group of
-    copies in linear work; only pairs that are still apart are then compared.
+    Equal sets are one candidate.  Of the sets that share a signature, one shares the
+    most in all; each set is first compared with one such centre, which joins up a
+    large group of copies in linear work.  Then all pairs still apart are compared.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -180,22 +192,19 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
         once.withColumn("members", F.count("*").over(together)).where("members > 1"), "shared"
     )
     weight = stored(shared.groupBy("id").agg(F.sum("members").alias("weight")), "weights")
+    marks = stored(by_ids(texts, weight.select("id"), "left_semi").mapInArrow(_marker(words), _MARKS), "marks")
     centres = (
         shared.join(weight, "id")
         .groupBy("signature")
         .agg(F.max(F.struct("weight", (-F.col("id")).alias("least"))).alias("top"))
-        .select("signature", (-F.col("top.least")).alias("b"))
-    )
-    sets = stored(
-        by_ids(texts, weight.select("id"), "left_semi").mapInArrow(_set_maker(words), _SETS).dropDuplicates(["id"]),
-        "sets",
+        .select("signature", (-F.col("top.least")).alias("b"), "top.weight")
     )
-    marks = stored(sets.select("id", F.size("shingles").alias("n"), "parities"), "marks")
     spokes = shared.select("signature", F.col("id").alias("a")).join(centres, "signature")
-    spokes = spokes.where("a <> b").select("a", "b").distinct()
+    spokes = spokes.where("a <> b").select("a", "b", "weight").distinct()
     for x in "ab":
         spokes = spokes.join(_marked(marks, x), x)
-    links = stored(_similar(spokes.where(_may_link(percent)).select("a", "b"), sets, percent), "links")
+    nearest = F.max_by("b", F.struct("weight", "b")).alias("b")
+    links = stored(_similar(spokes.where(_may_link(percent)).groupBy("a").agg(nearest), texts, words, percent), "links")
 
     joined = components(links)
     placed = shared.select("signature", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
@@ -207,7 +216,7 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
         for x in "ab"
     )
     rest = a.join(b, "signature").where((F.col("ca") < F.col("cb")) & _may_link(percent)).select("a", "b").distinct()
-    every = links.unionByName(_similar(rest, sets, percent))
+    every = links.unionByName(_similar(rest, texts, words, percent))
 
     final = components(every).select(F.col("node").alias("first_id"), "component")
     named = firsts.join(final, "first_id", "left").select(*digest, F.coalesce("component", "first_id").alias("named"))
