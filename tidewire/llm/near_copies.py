@@ -173,9 +173,9 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
     links reach.  Null and empty texts and texts without words have no shingles
     and stand alone.  Equal texts under one id give equal rows.
 
-    Equal sets are one candidate.  Of the sets that share a signature, one shares the
-    most in all; each set is first compared with one such centre, which joins up a
-    large group of copies in linear work.  Then all pairs still apart are compared.
+    Equal sets are one candidate.  Of the sets that share a signature, the one that
+    shares the most in all is its centre.  Each set is first compared with the centre
+    it meets most often, which joins up a large group of copies in linear work.  Then all pairs still apart are compared.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -197,14 +197,13 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
         shared.join(weight, "id")
         .groupBy("signature")
         .agg(F.max(F.struct("weight", (-F.col("id")).alias("least"))).alias("top"))
-        .select("signature", (-F.col("top.least")).alias("b"), "top.weight")
+        .select("signature", (-F.col("top.least")).alias("b"))
     )
     spokes = shared.select("signature", F.col("id").alias("a")).join(centres, "signature")
-    spokes = spokes.where("a <> b").select("a", "b", "weight").distinct()
+    spokes = spokes.where("a <> b").groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     for x in "ab":
         spokes = spokes.join(_marked(marks, x), x)
-    nearest = F.max_by("b", F.struct("weight", "b")).alias("b")
-    links = stored(_similar(spokes.where(_may_link(percent)).groupBy("a").agg(nearest), texts, words, percent), "links")
+    links = stored(_similar(spokes.where(_may_link(percent)).select("a", "b"), texts, words, percent), "links")
 
     joined = components(links)
     placed = shared.select("signature", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
