@@ -36,6 +36,8 @@ _SIGNED = "id long, signatures array<long>"
 _MARKS = "id long, n long, parities array<long>"
 _SETS = "id long, shingles array<long>"
 PARITIES = 1024
+#: Marks that one broadcast may hold, about 40 MB.
+BROADCAST_MARKS = 1 << 18
 
 
 def size_band(n: int, percent: int) -> tuple[int, int]:
@@ -205,13 +207,17 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
         spokes = spokes.join(_marked(marks, x), x)
     links = stored(_similar(spokes.where(_may_link(percent)).select("a", "b"), texts, words, percent), "links")
 
+    # Few marks are brought to the rows after these are dealt by signature, so they are never shuffled with them.
+    few = marks.count() <= BROADCAST_MARKS
     joined = components(links)
     placed = shared.select("signature", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("signature", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     apart = stored(placed.join(split.where("lo < hi").select("signature"), "signature"), "apart")
     a, b = (
-        apart.select("signature", F.col("id").alias(x), F.col("component").alias(f"c{x}")).join(_marked(marks, x), x)
+        apart.select("signature", F.col("id").alias(x), F.col("component").alias(f"c{x}"))
+        .repartition("signature")
+        .join(F.broadcast(_marked(marks, x)) if few else _marked(marks, x), x)
         for x in "ab"
     )
     rest = a.join(b, "signature").where((F.col("ca") < F.col("cb")) & _may_link(percent)).select("a", "b").distinct()
