@@ -36,6 +36,8 @@ _SIGNED = "id long, signatures array<long>"
 _MARKS = "id long, n long, parities array<long>"
 _SETS = "id long, shingles array<long>"
 PARITIES = 1024
+#: Shingles that one broadcast may hold, about 32 MB; more sets are joined by shuffles.
+BROADCAST_SHINGLES = 1 << 22
 #: Marks that one broadcast may hold, about 40 MB.
 BROADCAST_MARKS = 1 << 18
 
@@ -156,6 +158,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     sets = stored(by_ids(texts, ids, "left_semi").mapInArrow(_set_maker(words), _SETS), "sets")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
+    if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+        left, right = F.broadcast(left), F.broadcast(right)
     both = F.size(F.array_intersect("sa", "sb"))
     return (
         pairs.join(left, "a")
