@@ -14,12 +14,14 @@ twice as many more ranges, so that a shared one always remains.
 Texts that share a long passage share signatures without being similar.  Each set
 therefore carries the parities of its elements in ``PARITIES`` slots.  An element
 that only one of two sets has flips one slot, so the slots that differ never
-outnumber the elements that do, and a pair with too many is dropped unread.
+outnumber the elements that do, and a pair with too many is dropped unread.  The
+slots are too few to tell long texts apart, so pairs that pass are held against
+parities in at least as many slots as the set has elements.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from tidewire.session import ship_package
 
 _DIGESTS = "id long, n_shingles long, digest_a long, digest_b long"
 _SIGNED = "id long, signatures array<long>"
-_MARKS = "id long, n long, parities array<long>"
+_MARKS = "id long, n long, parities array<long>, fine array<long>"
 _SETS = "id long, shingles array<long>"
 PARITIES = 1024
 #: Shingles that one broadcast may hold, about 32 MB; more sets are joined by shuffles.
@@ -82,10 +84,15 @@ def _shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.n
             yield chunk.first + row, np.unique(shingle_hashes(own, words))
 
 
-def parities(shingles: np.ndarray) -> np.ndarray:
+def parities(shingles: np.ndarray, slots: int = PARITIES) -> np.ndarray:
     """Whether each slot holds an odd number of the set's elements, 64 slots to a number."""
-    slots = np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
-    return np.packbits(slots.astype(np.uint8)).view(np.uint64)
+    odd = np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def fine_parities(shingles: np.ndarray) -> np.ndarray:
+    """Parities in the next power of two of slots that is no less than the set's size."""
+    return parities(shingles, max(PARITIES, 1 << (len(shingles) - 1).bit_length()))
 
 
 def _marked(marks: DataFrame, x: str) -> DataFrame:
@@ -98,7 +105,21 @@ def _may_link(percent: int) -> Column:
     return (100 + percent) * differ <= (100 - percent) * (F.col("na") + F.col("nb"))
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
+def _may_link_finely(percent: int) -> Column:
+    """The same by the fine parities ``fa`` and ``fb``; the longer of two is folded to the other's slots."""
+
+    def folded(own: str, other: str) -> Column:
+        half = F.size(other)
+        halves = F.slice(own, F.lit(1), half), F.slice(own, half + 1, half)
+        return F.when(F.size(own) > half, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(own))
+
+    apart = F.zip_with(folded("fa", "fb"), folded("fb", "fa"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(apart, F.lit(0), lambda total, x: total + x)
+    near = percent * F.greatest("na", "nb") <= 100 * F.least("na", "nb")
+    return near & ((100 + percent) * differ <= (100 - percent) * (F.col("na") + F.col("nb")))
+
+
+def _lists(arrays: Sequence[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0] + [len(a) for a in arrays])
     flat = np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, np.int64)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
@@ -141,19 +162,22 @@ def _set_maker(words: int):
 def _marker(words: int):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [(len(shingles), parities(shingles)) for _, shingles in _shingle_sets(batch, words)]
-            columns = [batch.column("id"), pa.array([n for n, _ in made], pa.int64()), _lists([slots for _, slots in made])]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "parities"])
+            made = [(len(own), parities(own), fine_parities(own)) for _, own in _shingle_sets(batch, words)]
+            sizes, coarse, fine = zip(*made, strict=True) if made else ((), (), ())
+            columns = [batch.column("id"), pa.array(sizes, pa.int64()), _lists(coarse), _lists(fine)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "parities", "fine"])
 
     return mark
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, marks: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets reach the threshold, compared element by element.
 
-    Only texts in some pair are cut into shingles again.
+    Only texts in a pair that its fine parities leave open are cut into shingles again.
     """
-    pairs = stored(pairs, "pairs")
+    for x in "ab":
+        pairs = pairs.join(marks.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("fine").alias(f"f{x}")), x)
+    pairs = stored(pairs.where(_may_link_finely(percent)).select("a", "b"), "pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
     sets = stored(by_ids(texts, ids, "left_semi").mapInArrow(_set_maker(words), _SETS), "sets")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -209,7 +233,7 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
     spokes = spokes.where("a <> b").groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     for x in "ab":
         spokes = spokes.join(_marked(marks, x), x)
-    links = stored(_similar(spokes.where(_may_link(percent)).select("a", "b"), texts, words, percent), "links")
+    links = stored(_similar(spokes.where(_may_link(percent)).select("a", "b"), marks, texts, words, percent), "links")
 
     # Few marks are brought to the rows after these are dealt by signature, so they are never shuffled with them.
     few = marks.count() <= BROADCAST_MARKS
@@ -225,7 +249,7 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
         for x in "ab"
     )
     rest = a.join(b, "signature").where((F.col("ca") < F.col("cb")) & _may_link(percent)).select("a", "b").distinct()
-    every = links.unionByName(_similar(rest, texts, words, percent))
+    every = links.unionByName(_similar(rest, marks, texts, words, percent))
 
     final = components(every).select(F.col("node").alias("first_id"), "component")
     named = firsts.join(final, "first_id", "left").select(*digest, F.coalesce("component", "first_id").alias("named"))
