@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.llm.labels import some_of_each
 from tidewire.llm.tables import corpus_table, id_remainder
 from tidewire.llm.wordhash import text_chunks
 from tidewire.session import ship_package
@@ -172,17 +173,14 @@ def labelled_windows(texts: DataFrame, per_language: int) -> tuple[np.ndarray, l
     """
     mark = F.xxhash64("text")
     place = F.pmod("mark", F.greatest(F.col("n") - WINDOW, F.lit(0)) + 1).cast("int") + 1
-    picked = (
+    windows = (
         texts.where("lang is not null and length(text) > 0")
         .select("lang", mark.alias("mark"), F.encode("text", "UTF-8").alias("bytes"))
         .select("lang", "mark", F.octet_length("bytes").alias("n"), "bytes")
         .select("lang", "mark", F.substring("bytes", place, F.lit(WINDOW)).alias("bytes"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("mark", "bytes")))
-        .where(F.col("place") <= per_language)
-        .select("lang", "bytes")
-        .toPandas()
-        .sort_values(["lang", "bytes"])
     )
+    picked = some_of_each(windows, "lang", ["mark", "bytes"], per_language).select("lang", "bytes")
+    picked = picked.toPandas().sort_values(["lang", "bytes"])
     offsets = np.concatenate([[0], np.cumsum([len(value) for value in picked["bytes"]])]).astype(np.int64)
     windows, _, _ = _windows(np.frombuffer(b"".join(picked["bytes"]), np.uint8), offsets)
     return windows, picked["lang"].tolist()
