@@ -60,6 +60,14 @@ def test_near_copy_groups_equal_all_pairs(spark, size, percent):
     assert {tuple(r) for r in near_copy_groups(table(spark, rows), size, percent).collect()} == brute_groups(rows, size, percent)
 
 
+def test_near_copy_groups_of_long_texts(spark):
+    """Sizes on both sides of a power of two, just above and just below the threshold."""
+    said = [f"w{i}" for i in range(6000)]
+    cuts = [(0, 2000), (0, 2400), (700, 3100), (1300, 3700), (3000, 5000), (3100, 5150)]
+    rows = [(i, " ".join(said[a:b])) for i, (a, b) in enumerate(cuts)]
+    assert {tuple(r) for r in near_copy_groups(table(spark, rows)).collect()} == brute_groups(rows, 5, 80)
+
+
 def test_near_copy_groups_of_no_rows(spark):
     assert near_copy_groups(table(spark, [])).count() == 0
 
