@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidewire.plans import feeds
+from tidewire.plans import cycle, feeds
 from tidewire.schemas import FEED_FETCH
 from tidewire.sources import feeds as FD
 from tidewire.sources.feed_documents import parse_document
@@ -165,3 +165,17 @@ def test_character_references_decode_once_as_html5_text():
     assert decode("&#x41;&#65 &#150; &#5;") == "AA – \x05"
     assert decode("&#0;&#xD800;&#1114112;") == "�" * 3
     assert decode("a & b &#x; &unknown;") == "a & b &#x; &unknown;"
+
+
+def test_feeds_become_articles_of_their_first_published_entry(spark):
+    root = data_dir("sf0.01")
+    first, deliveries = {}, {}
+    for m in sorted(feeds.entries_to_messages(spark, root).collect(), key=lambda m: (m.fetched_at, m.fetch_id, m.pos)):
+        first.setdefault(m.article_id, m)
+        deliveries[m.article_id] = deliveries.get(m.article_id, 0) + 1
+    found = cycle.feeds_to_articles(spark, root).collect()
+    assert len(found) == len(first)
+    for a in found:
+        m = first[a.article_id]
+        assert (a.fetch_id, a.pos, a.deliveries) == (m.fetch_id, m.pos, deliveries[a.article_id])
+        assert (a.url, a.source_domain, a.published) == (m.url, m.source, m.published)

@@ -14,10 +14,12 @@ import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewire.operators import models as M
 from tidewire.operators import quality as Q
 from tidewire.plans import enrichment
+from tidewire.plans.feeds import feed_to_topic
 from tidewire.plans.ingest import land_topic, run_row
 from tidewire.session import fresh_dir, use_utc
 from tidewire.streaming.ingest import TopicLanding, landed_bronze
@@ -113,3 +115,24 @@ def processing_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_
     return row
 
 
+def feeds_to_articles(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Take saved downloads to finished articles through a new topic, bronze, silver and gold in ``store``.
+
+    The first published record of an article wins.  Each article comes with the
+    download and entry it was taken from and the number of its bronze rows.
+    """
+    use_utc(spark)
+    target = store or fresh_dir(spark, "feeds-to-articles")
+    topic = table_path(target, "topic_records")
+    feed_to_topic(spark, root, sink=topic)
+    land_topic(spark, topic, target, f"{target}/checkpoint")
+    bronze = landed_bronze(spark, target)
+    gold = rebuild_tables(bronze, target)
+    deliveries = bronze.groupBy("article_id").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min(F.struct(*M.LANDING_ORDER)).alias("first"))
+    entries = spark.read.parquet(topic).select("partition", "offset", "fetch_id", "pos")
+    won = deliveries.join(entries, (F.col("first.kafka_partition") == F.col("partition"))
+                          & (F.col("first.kafka_offset") == F.col("offset")))
+    return gold.join(won, "article_id").select(
+        "article_id", "title", "url", "source_domain", "published", "content_clean", "word_count", "reading_time_min",
+        "fetch_id", "pos", "deliveries")
