@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -10,6 +11,7 @@ from tidewire.plans import cycle, feeds
 from tidewire.schemas import FEED_FETCH
 from tidewire.sources import feeds as FD
 from tidewire.sources.feed_documents import parse_document
+from tidewire.sources.http import HttpStatusError, post_envelopes
 
 # Made-up feed documents for the test: the same two entries in each dialect.
 RSS2 = b"""<?xml version="1.0" encoding="UTF-8"?>
@@ -179,3 +181,27 @@ def test_feeds_become_articles_of_their_first_published_entry(spark):
         m = first[a.article_id]
         assert (a.fetch_id, a.pos, a.deliveries) == (m.fetch_id, m.pos, deliveries[a.article_id])
         assert (a.url, a.source_domain, a.published) == (m.url, m.source, m.published)
+
+
+def test_envelopes_are_posted_with_the_key_and_failures_raise(spark, tmp_path):
+    # Made-up key, and a transport that writes what it is sent to files.
+    folder = str(tmp_path)
+
+    class Recorder:
+        def __init__(self, status=200):
+            self.status = status
+
+        def post(self, url, headers, body, timeout):
+            if self.status != 200:
+                raise HttpStatusError(self.status)
+            with open(f"{folder}/{json.loads(body)['n']}", "w") as file:
+                file.write(f"{url} {headers['Authorization']}")
+            return 200
+
+    envelopes = spark.createDataFrame(
+        [(n, "https://broker.example/t", "application/json", json.dumps({"n": n})) for n in range(3)],
+        "fetch_id long, url string, content_type string, body string")
+    post_envelopes(envelopes, "made-up-key", Recorder)
+    assert [(tmp_path / str(n)).read_text() for n in range(3)] == ["https://broker.example/t Bearer made-up-key"] * 3
+    with pytest.raises(Exception, match="undelivered"):
+        post_envelopes(envelopes, "made-up-key", lambda: Recorder(404))
