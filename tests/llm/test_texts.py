@@ -124,6 +124,14 @@ def test_patterns_find_unknown_formats(spark):
     assert clean[10] == "the 123456789"
 
 
+def test_known_identifiers_are_found_beside_other_numbers(spark):
+    # The usual test card number, and an invented number before it that makes one long run of digits.
+    rows = [(1, "paid by 4111111111111111 today"), (2, "paid by 1234567812345678 4111111111111111 today")]
+    found = {r.id: [tuple(s) for s in r.spans] for r in personal_spans(table(spark, rows)).collect()}
+    assert found == {1: [("card", 8, 24, True)], 2: [("card", 25, 41, False)]}
+    assert {r.id: r.text for r in masked(table(spark, rows)).collect()}[2] == "paid by 1234567812345678 <CARD> today"
+
+
 def test_language_of_held_out_texts(spark):
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ßer"]}
     rng = np.random.default_rng(3)

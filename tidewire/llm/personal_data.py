@@ -5,6 +5,8 @@ before a seed is a pattern; a pattern is trusted by the share of its occurrences
 in the whole corpus that an identifier of one kind follows ("card:" is, "the" is
 not).  Trusted patterns name further identifiers, these support further patterns,
 and so on over the graph of patterns and identifiers until nothing new is found.
+Every identifier is then looked for in all texts, also where its format is not
+seen, as in a card number right behind another number.
 """
 
 from __future__ import annotations
@@ -117,23 +119,22 @@ def _word_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def discovered(texts: DataFrame, mentions: DataFrame, least_names: int, least_share: float, rounds: int) -> DataFrame:
-    """``name, kind`` of identifiers in no known format that trusted patterns name.
+    """``name, kind`` of all identifiers: those in known formats and those that trusted patterns name.
 
     A pattern needs ``least_names`` different identifiers of its kind, and they
     must follow at least ``least_share`` of all occurrences of its word.
     """
-    known = stored(mentions.where("kind is not null").select("name", "kind").distinct(), "names")
+    found = stored(mentions.where("kind is not null").groupBy("name").agg(F.min("kind").alias("kind")), "names")
     open_names = mentions.where("kind is null").select("name", "before").distinct()
     frequent = (
         mentions.where("before <> ''").groupBy("before").agg(F.approx_count_distinct("name").alias("n"))
         .where(F.col("n") >= least_names).select("before")
     )
     totals = stored(_word_counts(texts, frequent), "patterns")
-    found = known.limit(0)
     for _ in range(rounds):
         trusted = (
             mentions.select("name", "before")
-            .join(known.unionByName(found), "name")
+            .join(found, "name")
             .groupBy("before", "kind")
             .agg(F.count("*").alias("n"), F.count_distinct("name").alias("names"))
             .join(totals, "before")
@@ -155,7 +156,7 @@ def personal_spans(
     """``id, spans`` for every row of ``texts`` (columns ``id``, ``text``).
 
     ``spans`` is an array of ``kind, start, end, known`` by kind and start, in code
-    points with the end excluded; ``known`` is false for what the patterns found.
+    points with the end excluded; ``known`` is false for what stands in no known format there.
     Null and empty texts have none.
     """
     ship_package(texts.sparkSession)
