@@ -132,6 +132,15 @@ def test_known_identifiers_are_found_beside_other_numbers(spark):
     assert {r.id: r.text for r in masked(table(spark, rows)).collect()}[2] == "paid by 1234567812345678 <CARD> today"
 
 
+def test_patterns_lead_on_until_nothing_is_new(spark):
+    # Invented numbers: each word is followed by five that the word before it led to, and by five more.
+    cards = ["4111111111111111", "5500005555555559", "6011000990139424", "4012888888881881", "5105105105105100"]
+    groups = [cards, *([f"{step}000000{i}" for i in range(5)] for step in range(1, 7))]
+    said = [f"{word}: {name} ok" for word, pair in zip("abcdef", zip(groups, groups[1:])) for group in pair for name in group]
+    found = personal_spans(table(spark, list(enumerate(said)))).collect()
+    assert [r.id for r in found if [s.kind for s in r.spans] != ["card"]] == []
+
+
 def test_language_of_held_out_texts(spark):
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ßer"]}
     rng = np.random.default_rng(3)

@@ -118,11 +118,12 @@ def _word_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return words.select(F.xxhash64("word").alias("key")).join(keys, "key").groupBy("before").agg(F.count("*").alias("total"))
 
 
-def discovered(texts: DataFrame, mentions: DataFrame, least_names: int, least_share: float, rounds: int) -> DataFrame:
+def discovered(texts: DataFrame, mentions: DataFrame, least_names: int, least_share: float) -> DataFrame:
     """``name, kind`` of all identifiers: those in known formats and those that trusted patterns name.
 
     A pattern needs ``least_names`` different identifiers of its kind, and they
-    must follow at least ``least_share`` of all occurrences of its word.
+    must follow at least ``least_share`` of all occurrences of its word.  Stops when
+    the patterns name nothing new.
     """
     found = stored(mentions.where("kind is not null").groupBy("name").agg(F.min("kind").alias("kind")), "names")
     open_names = mentions.where("kind is null").select("name", "before").distinct()
@@ -131,7 +132,7 @@ def discovered(texts: DataFrame, mentions: DataFrame, least_names: int, least_sh
         .where(F.col("n") >= least_names).select("before")
     )
     totals = stored(_word_counts(texts, frequent), "patterns")
-    for _ in range(rounds):
+    while True:
         trusted = (
             mentions.select("name", "before")
             .join(found, "name")
@@ -145,14 +146,11 @@ def discovered(texts: DataFrame, mentions: DataFrame, least_names: int, least_sh
         named = open_names.join(trusted, "before").groupBy("name").agg(F.min("kind").alias("kind"))
         more = stored(named.join(found, "name", "left_anti"), "named")
         if more.isEmpty():
-            break
-        found = found.unionByName(more)
-    return found
+            return found
+        found = stored(found.unionByName(more), "names")
 
 
-def personal_spans(
-    texts: DataFrame, least_names: int = 5, least_share: float = 0.5, rounds: int = 3
-) -> DataFrame:
+def personal_spans(texts: DataFrame, least_names: int = 5, least_share: float = 0.5) -> DataFrame:
     """``id, spans`` for every row of ``texts`` (columns ``id``, ``text``).
 
     ``spans`` is an array of ``kind, start, end, known`` by kind and start, in code
@@ -164,7 +162,7 @@ def personal_spans(
     read = stored(read, "mentions")
     mentions = read.select("id", F.explode("mentions").alias("m")).select("id", "m.*")
     new = mentions.where("kind is null").drop("kind").join(
-        discovered(texts, mentions, least_names, least_share, rounds), "name"
+        discovered(texts, mentions, least_names, least_share), "name"
     )
     span = lambda known: F.struct(
         F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("place"), "start", "end", "kind", F.lit(known).alias("known")
