@@ -141,6 +141,13 @@ def test_patterns_lead_on_until_nothing_is_new(spark):
     assert [r.id for r in found if [s.kind for s in r.spans] != ["card"]] == []
 
 
+def test_patterns_are_counted_exactly(spark):
+    # Invented addresses, chosen because a HyperLogLog sketch counts them all as one.
+    names = ["10.0.10.231", "10.0.11.214", "10.0.11.228", "10.0.11.47", "10.0.15.91", "10-0-0-1729"]
+    found = personal_spans(table(spark, [(i, f"host: {name} up") for i, name in enumerate(names)])).collect()
+    assert {r.id: [(s.kind, s.known) for s in r.spans] for r in found} == {i: [("ip", i < 5)] for i in range(6)}
+
+
 def test_language_of_held_out_texts(spark):
     sounds = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ßer"]}
     rng = np.random.default_rng(3)

@@ -128,7 +128,7 @@ def discovered(texts: DataFrame, mentions: DataFrame, least_names: int, least_sh
     found = stored(mentions.where("kind is not null").groupBy("name").agg(F.min("kind").alias("kind")), "names")
     open_names = mentions.where("kind is null").select("name", "before").distinct()
     frequent = (
-        mentions.where("before <> ''").groupBy("before").agg(F.approx_count_distinct("name").alias("n"))
+        mentions.where("before <> ''").groupBy("before").agg(F.count_distinct("name").alias("n"))
         .where(F.col("n") >= least_names).select("before")
     )
     totals = stored(_word_counts(texts, frequent), "patterns")
