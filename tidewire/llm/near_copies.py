@@ -1,4 +1,4 @@
-"""Exact set-similarity join on word shingles with partition-and-enumerate signatures.
+"""Exact set-similarity join on word shingles with one signature per partition of the hash domain.
 
 Two sets whose Jaccard similarity reaches the threshold differ in at most ``k``
 elements, and ``k`` follows from their sizes.  Cut the hash domain into more
