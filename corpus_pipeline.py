@@ -2,6 +2,7 @@
 
 Each stage takes the documents its predecessor kept, as a written table, and
 returns those it keeps with the same columns; the last returns their pieces.
+Documents without an id, or with one that others have too, are documents like any other.
 """
 
 from __future__ import annotations
@@ -14,33 +15,40 @@ from tidewire.llm.language import UNKNOWN, identify_languages
 from tidewire.llm.near_copies import near_copy_groups
 from tidewire.llm.personal_data import masked
 from tidewire.llm.sampled_pieces import sampled_segmentations, vocabulary_bytes
-from tidewire.llm.tables import corpus_table, stored
+from tidewire.llm.tables import corpus_table, numbered, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language; set ``lang`` of the others to the language found."""
-    found = identify_languages(docs.select(F.col("doc_id").alias("id"), "text"), docs)
-    found = found.where(F.col("lang_pred") != UNKNOWN).select(F.col("id").alias("doc_id"), "lang_pred")
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    rows = numbered(docs)
+    found = identify_languages(rows.select(F.col("row_id").alias("id"), "text"), docs)
+    found = found.where(F.col("lang_pred") != UNKNOWN).select(F.col("id").alias("row_id"), "lang_pred")
+    return rows.join(found, "row_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    groups = near_copy_groups(docs.select(F.col("doc_id").alias("id"), "text"))
-    first = groups.where("id = component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of every group of near copies."""
+    rows = numbered(docs)
+    groups = near_copy_groups(rows.select(F.col("row_id").alias("id"), "text")).withColumnRenamed("id", "row_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("mark"), "row_id")
+    places = rows.select("row_id", order.alias("place"))
+    first = groups.join(places, "row_id").groupBy("component_id").agg(F.min("place").alias("place")).select("place.row_id")
+    return rows.join(first, "row_id", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    found = benchmark_overlap(docs.select("doc_id", "text"), corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where(is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = benchmark_overlap(rows.select(F.col("row_id").alias("doc_id"), "text"), corpus_table(spark, sf_dir, "benchmark"))
+    found = found.where(is_contaminated()).select(F.col("doc_id").alias("row_id"))
+    return rows.join(found, "row_id", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    clean = masked(docs.select(F.col("doc_id").alias("id"), "text")).select(F.col("id").alias("doc_id"), "text")
-    return docs.drop("text", "n_chars").join(clean, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows = numbered(docs)
+    clean = masked(rows.select(F.col("row_id").alias("id"), "text")).select(F.col("id").alias("row_id"), "text")
+    return rows.drop("text", "n_chars").join(clean, "row_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.llm.components import components
-from tidewire.llm.tables import by_ids, corpus_table, stored
+from tidewire.llm.tables import by_ids, corpus_table, numbered, stored
 from tidewire.llm.wordhash import mix64, shingle_hashes, text_chunks, words_of
 from tidewire.session import ship_package
 
@@ -261,6 +261,12 @@ def near_copy_groups(texts: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 
 def document_copy_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Near-copy groups of all documents: three-word shingles, at least 90 percent in common."""
-    texts = corpus_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
-    return near_copy_groups(texts, words=3, percent=90).withColumnRenamed("id", "doc_id")
+    """Near-copy groups of all documents: three-word shingles, at least 90 percent in common.
+
+    A group is named by its smallest ``doc_id``; one whose documents all lack an id has no name.
+    """
+    rows = numbered(corpus_table(spark, root, "documents").select("doc_id", "text"))
+    groups = near_copy_groups(rows.select(F.col("row_id").alias("id"), "text"), words=3, percent=90)
+    groups = stored(groups.withColumnRenamed("id", "row_id").join(rows.select("row_id", "doc_id"), "row_id"), "groups")
+    names = groups.groupBy("component_id").agg(F.min("doc_id").alias("name"))
+    return groups.join(names, "component_id").select("doc_id", "n_shingles", F.col("name").alias("component_id"))

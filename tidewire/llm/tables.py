@@ -25,6 +25,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for every row in ``row_id``, written and read back.
+
+    Ids in the data can be missing or repeated, so rows are joined by these numbers.
+    They are stored because reading the rows again could number them differently.
+    """
+    return stored(df.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+
+
 #: Ids that one broadcast may hold, about 16 MB.
 BROADCAST_IDS = 1 << 20
 
