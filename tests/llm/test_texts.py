@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tidewire.llm import sampled_pieces
 from tidewire.llm.benchmark_overlap import benchmark_overlap
 from tidewire.llm.components import components
 from tidewire.llm.language import identify_languages
@@ -189,6 +190,15 @@ def test_segmentations_decode_and_differ(spark):
     assert len(own) == len(set(own)) == 3
 
 
+def test_every_piece_of_a_crowded_vocabulary_is_found(monkeypatch):
+    """Hashes from a smaller range stand as close together as those of a far larger vocabulary."""
+    hashes = sampled_pieces._hashes
+    monkeypatch.setattr(sampled_pieces, "_hashes", lambda parts: hashes(parts) >> np.uint64(4))
+    pieces = read_pieces(vocabulary_bytes())
+    keys = pieces.keys[pieces.ids >= 0]
+    assert (sampled_pieces._look_up(pieces, keys) == np.arange(len(keys))).all()
+
+
 def test_segmentations_follow_their_probabilities():
     pieces, n = read_pieces(vocabulary_bytes()), 4000
     (chunk,) = text_chunks(pa.array(["abed in"] * n))

@@ -46,7 +46,8 @@ class Pieces:
 
     ``keys`` are the hashes of the ordinary pieces in rising order and ``ids`` and
     ``scores`` their ids and log-probabilities.  ``single`` are the pieces that
-    stand for one byte each, and ``texts`` the bytes of every id.
+    stand for one byte each, and ``texts`` the bytes of every id.  Keys that begin with
+    the same 16 bits start at their place in ``first``, and are ``crowd`` at most.
     """
 
     keys: np.ndarray
@@ -54,6 +55,7 @@ class Pieces:
     scores: np.ndarray
     sizes: np.ndarray
     first: np.ndarray
+    crowd: int
     single: np.ndarray
     single_score: float
     texts: list[bytes]
@@ -90,12 +92,15 @@ def read_pieces(model: bytes) -> Pieces:
     scores -= np.log(np.exp(scores).sum())
     keys = _hashes([texts[i] for i in ordinary])
     order = np.argsort(keys)
+    first = np.searchsorted(keys[order], np.arange(1 << 16, dtype=np.uint64) << np.uint64(48))
+    crowd = int(np.diff(first, append=len(keys)).max())
     return Pieces(
-        keys=np.concatenate([keys[order], np.full(8, 2**64 - 1, np.uint64)]),
-        ids=np.concatenate([np.array(ordinary, np.int32)[order], np.full(8, -1, np.int32)]),
-        scores=np.concatenate([scores[order], np.full(8, -np.inf)]),
+        keys=np.concatenate([keys[order], np.full(crowd, 2**64 - 1, np.uint64)]),
+        ids=np.concatenate([np.array(ordinary, np.int32)[order], np.full(crowd, -1, np.int32)]),
+        scores=np.concatenate([scores[order], np.full(crowd, -np.inf)]),
         sizes=np.unique([len(texts[i]) for i in ordinary]),
-        first=np.searchsorted(keys[order], np.arange(1 << 16, dtype=np.uint64) << np.uint64(48)),
+        first=first,
+        crowd=crowd,
         single=single,
         single_score=float(scores.min()) - 1,
         texts=texts,
@@ -106,7 +111,7 @@ def _look_up(pieces: Pieces, keys: np.ndarray) -> np.ndarray:
     """Place of each key among the pieces, or -1."""
     at = pieces.first[(keys >> np.uint64(48)).astype(np.intp)]
     found = np.where(pieces.keys[at] == keys, at, -1)
-    for _ in range(7):
+    for _ in range(pieces.crowd - 1):
         at = at + 1
         np.copyto(found, at, where=pieces.keys[at] == keys)
     return found
