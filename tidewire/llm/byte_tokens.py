@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -25,6 +27,9 @@ from tidewire.llm.tables import corpus_table
 from tidewire.llm.wordhash import Chunk, byte_class, text_chunks
 from tidewire.session import ship_package
 
+#: Bytes of text whose repeated parts are encoded once, and parts given to the tokenizer as one text.
+CHUNK_BYTES = 4 << 20
+AT_ONCE = 64
 #: White space of one byte.
 _SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
 #: First bytes of two-byte characters, but for 0xC2, which also begins two kinds of white space.
@@ -87,21 +92,40 @@ def _parts(chunk: Chunk) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _part_tokens(definition: str, parts: pa.StringArray) -> pa.ListArray:
+    """The token ids of each part.
+
+    A part that begins with white space and doesn't end in it has the same tokens
+    between others of its kind, so the tokenizer gets many of these as one text.
+    """
+    tokenizer, _, lengths = _loaded(definition)
+    texts = parts.to_pylist()
+    joins = np.array([text[0] in " \t\n\v\f\r" and not text[-1].isspace() for text in texts], bool)
+    order, alone = np.argsort(joins, kind="stable"), int((~joins).sum())
+    moved = [texts[i] for i in order]
+    joined = moved[:alone] + ["".join(moved[i : i + AT_ONCE]) for i in range(alone, len(moved), AT_ONCE)]
+    ids = array("i")
+    for found in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+        ids.extend(found.ids)
+    sizes = np.asarray(pc.binary_length(parts))[order]
+    ends = np.searchsorted(np.cumsum(lengths[ids]), np.cumsum(sizes)) + 1
+    own = pa.ListArray.from_arrays(pa.array(np.insert(ends, 0, 0), pa.int32()), pa.array(np.asarray(ids, np.int32)))
+    return own.take(pa.array(np.argsort(order)))
+
+
 def encode_chunk(definition: str, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Token ids of all texts, the characters each token begins and ends in, and where each text's tokens begin."""
-    tokenizer, _, lengths = _loaded(definition)
+    _, _, lengths = _loaded(definition)
     cuts = _parts(chunk)
     borders = np.append(cuts, len(chunk.data)).astype(np.int32)
     parts = pa.StringArray.from_buffers(len(cuts), pa.py_buffer(borders), pa.py_buffer(chunk.data)).dictionary_encode()
-    found = [part.ids for part in tokenizer.encode_batch_fast(parts.dictionary.to_pylist(), add_special_tokens=False)]
-    ends = np.cumsum([0, *map(len, found)])
-    own = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array([i for ids in found for i in ids], pa.int32()))
+    own = _part_tokens(definition, parts.dictionary)
     ids = np.asarray(own.take(parts.indices).flatten())
-    counts = np.diff(ends)[np.asarray(parts.indices)]
+    counts = np.asarray(own.value_lengths())[np.asarray(parts.indices)]
     rows = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(cuts, chunk.offsets)].astype(np.int32)
 
     until = np.cumsum(lengths[ids])
-    characters = np.cumsum((chunk.data & 0xC0) != 0x80)
+    characters = np.cumsum((chunk.data & 0xC0) != 0x80, dtype=np.int32)
     before = np.repeat(np.concatenate([[0], characters])[chunk.offsets[:-1]], np.diff(rows))
     return ids, characters[until - lengths[ids]] - 1 - before, characters[until - 1] - before, rows
 
@@ -109,7 +133,7 @@ def encode_chunk(definition: str, chunk: Chunk) -> tuple[np.ndarray, np.ndarray,
 def _encoder(definition: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch.column("text")):
+            for chunk in text_chunks(batch.column("text"), CHUNK_BYTES):
                 *columns, rows = encode_chunk(definition, chunk)
                 lists = [pa.ListArray.from_arrays(pa.array(rows), pa.array(c, pa.int32())) for c in columns]
                 yield pa.RecordBatch.from_arrays(
