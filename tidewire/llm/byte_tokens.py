@@ -28,7 +28,7 @@ from tidewire.llm.wordhash import Chunk, byte_class, text_chunks
 from tidewire.session import ship_package
 
 #: Bytes of text whose repeated parts are encoded once, and parts given to the tokenizer as one text.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 3 << 20
 AT_ONCE = 64
 #: White space of one byte.
 _SPACE = byte_class((0x09, 0x0D), (0x20, 0x20))
@@ -175,10 +175,11 @@ def decoded(tokens: DataFrame, definition: str) -> DataFrame:
     """
     ship_package(tokens.sparkSession)
     kind = tokens.schema["id"].dataType.simpleString()
+    texts = _loaded(definition)[1]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = decode_lists(_loaded(definition)[1], batch.column("token_ids")).cast(pa.binary())
+            data = decode_lists(texts, batch.column("token_ids")).cast(pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), data], ["id", "data"])
 
     found = tokens.select("id", "token_ids").mapInArrow(decode, f"id {kind}, data binary")
