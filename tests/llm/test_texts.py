@@ -95,10 +95,11 @@ def brute_overlap(text, items, size):
 
 def test_benchmark_overlap_equals_scan(spark):
     rng = np.random.default_rng(2)
-    items = [(i, " ".join(words(rng, n))) for i, n in enumerate([20, 13, 9, 1, 40])] + [(7, None), (8, "?!"), (None, "w1 w2")]
+    items = [(i, " ".join(words(rng, n))) for i, n in enumerate([20, 13, 9, 1, 40])] + [(7, None), (8, "?!"), (None, "w1 w2"), (11, "ΑΣ'Α")]
     texts = [*ODD, *(" ".join(words(rng, 80)) for _ in range(10))]
     for i, said in items[:5]:
         texts += [f"w1, {said.upper()}! w2", " ".join(reversed(said.split())), said[: len(said) * 2 // 3] + "É"]
+    texts.append("ΑΣ'Α")
     rows = list(enumerate(texts))
     found = benchmark_overlap(table(spark, rows, "doc_id long, text string"), table(spark, items, "item_id long, text string"))
     got = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found.collect()}

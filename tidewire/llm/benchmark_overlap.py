@@ -17,13 +17,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm.tables import corpus_table, stored
+from tidewire.llm.tables import corpus_table, looked_up, stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What stands between words; digits, letters and everything beyond ASCII make up words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Bytes of words looked up by one broadcast; more words take more passes over the documents.
-LOOKUP_BYTES = 16 << 20
 #: Stands for the end of a document; no word is empty.
 _END = ""
 
@@ -59,16 +57,6 @@ def item_windows(items: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _looked_up(tokens: DataFrame, terms: DataFrame) -> DataFrame:
-    """The rows of ``tokens`` whose ``term`` is among ``terms``, by broadcasts of bounded size."""
-    size = terms.agg(F.count("*")).first()[0] * 32
-    passes = 1 + size // LOOKUP_BYTES
-    part = F.pmod("term", F.lit(passes))
-    return reduce(
-        DataFrame.unionByName, [tokens.join(F.broadcast(terms.where(part == i)), "term") for i in range(passes)]
-    )
-
-
 def _tokens(documents: DataFrame) -> DataFrame:
     """``doc_id, words, position, term`` for every word, and one row for the end of each document."""
     cut = documents.select("doc_id", words(F.col("text")).alias("words"))
@@ -79,20 +67,23 @@ def _tokens(documents: DataFrame) -> DataFrame:
 
 
 def filed_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each distinct window with the one of its words that is rarest in the documents, and its offset."""
+    """Each distinct window with the one of its words that is rarest in the documents, and its offset.
+
+    Counts may be low by a few: texts are lower-cased whole for speed, and a Greek sigma
+    then depends on the word after it.  So a count of nothing doesn't drop a window.
+    """
     parts = windows.select("phrase", "length").distinct().select(
         "phrase", "length", F.posexplode(F.split("phrase", " ")).alias("offset", "word")
     ).withColumn("term", term_key(F.col("word")))
     every = documents.select(F.explode_outer(words(F.lower("text"))).alias("word")).select(
         F.xxhash64("word").alias("term")
     )
-    counted = _looked_up(every, stored(parts.select("term").distinct(), "terms"))
+    counted = looked_up(every, stored(parts.select("term").distinct(), "terms"), "term")
     frequency = counted.groupBy("term").count()
     return (
         parts.join(frequency, "term", "left")
         .groupBy("phrase", "length")
         .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "offset", "term")).alias("rarest"))
-        .where("rarest.n > 0")
         .select("phrase", "length", "rarest.offset", "rarest.term")
     )
 
@@ -109,7 +100,7 @@ def postings(documents: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     """
     before = F.least("position", F.lit(reach))
     around = F.slice("words", F.col("position") - before + 1, before + reach + 1)
-    return _looked_up(_tokens(documents), terms).select(
+    return looked_up(_tokens(documents), terms, "term").select(
         "term", "doc_id", "position", F.when(~_is_end(), around).alias("around"), before.alias("before")
     )
 

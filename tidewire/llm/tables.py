@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,20 @@ def by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return rows.join(F.broadcast(ids) if few else ids, "id", how)
 
 
+#: Keys that one broadcast may hold, about 16 MB.
+BROADCAST_KEYS = 1 << 19
+
+
+def looked_up(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` joined with the stored ``keys`` by a column of 64-bit numbers, without moving the rows.
+
+    The keys are broadcast in parts of bounded size; more keys take more passes over the rows.
+    """
+    passes = 1 + keys.count() // BROADCAST_KEYS
+    part = F.pmod(column, F.lit(passes))
+    return reduce(DataFrame.unionByName, [rows.join(F.broadcast(keys.where(part == i)), column) for i in range(passes)])
+
+
 def id_remainder(key: str, parts: int) -> Column:
     """CRC-32 of the key's decimal text modulo ``parts``: a stable way to hold rows out."""
     return F.crc32(F.col(key).cast("string")) % parts
