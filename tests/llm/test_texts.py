@@ -1,5 +1,6 @@
 """Operators on small texts made for the tests, against plain Python versions of what they compute."""
 
+import random
 import re
 
 import numpy as np
@@ -126,6 +127,40 @@ def test_patterns_find_unknown_formats(spark):
     assert clean[10] == "the 123456789"
 
 
+@pytest.mark.parametrize("space", [" ", "\u00a0", "\u3000\n", " " * 300])
+def test_contexts_of_any_white_space_and_length(spark, space):
+    # Invented numbers of over 128 digits, of which five are known through another word, and a very long context word.
+    cards = ["4111111111111111", "5500005555555559", "6011000990139424", "4012888888881881", "5105105105105100"]
+    word = "cardno" * 40 + ":"
+    rows = [(i, f"pay {word}{space}{card} ok") for i, card in enumerate(cards)] + [(9, f"pay {word}{space}{'7' * 130} ok")]
+    found = {r.id: [(s.kind, s.end - s.start) for s in r.spans] for r in personal_spans(table(spark, rows)).collect()}
+    assert found == {**dict.fromkeys(range(5), [("card", 16)]), 9: [("card", 130)]}
+
+
+def formats_by_pattern(text):
+    """The known formats by plain patterns, each match checked afterwards."""
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (pattern, fine) in checks.items() for m in re.finditer(pattern, text) if fine(m[0])]
+
+
+def test_known_formats_equal_plain_patterns():
+    # Random strings of the signs that identifiers are made of.
+    draw = random.Random(8)
+    signs = ["a", "b.c", "@", "@", ".", "-", "+1", "+", " ", "(", ")", "4", "0", "255", "10.0.0.1", "4111111111111111", "é", "\n", "%"]
+    for _ in range(20000):
+        text = "".join(draw.choices(signs, k=draw.randrange(14)))
+        assert known_formats(text) == formats_by_pattern(text), text
+
+
 def test_known_identifiers_are_found_beside_other_numbers(spark):
     # The usual test card number, and an invented number before it that makes one long run of digits.
     rows = [(1, "paid by 4111111111111111 today"), (2, "paid by 1234567812345678 4111111111111111 today")]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm.tables import corpus_table, stored
+from tidewire.llm.tables import corpus_table, looked_up, stored
 from tidewire.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -31,6 +31,8 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _WITH_MARK = re.compile(r"(?<!\S)(?=[^\s0-9@]*[0-9@])\S+")
+#: All that Python takes for white space, so that Spark cuts the same words.
+WHITE_SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 _EDGES = ".,;:!?\"'()[]{}<>"
 
 _MENTION = "struct<start:int,end:int,kind:string,name:string,before:string>"
@@ -74,7 +76,13 @@ def known_formats(text: str) -> list[tuple[str, int, int]]:
 
 
 def _word_before(text: str, start: int) -> str:
-    return "".join(text[max(0, start - 64) : start].lower().split()[-1:])
+    """The last word before ``start``, however long, in small letters; empty at the beginning."""
+    size = 64
+    while True:
+        words = text[max(0, start - size) : start].rsplit(maxsplit=1)
+        if len(words) > 1 or size >= start:
+            return words[-1].lower() if words else ""
+        size *= 4
 
 
 def _mentions(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
@@ -91,7 +99,7 @@ def _mentions(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
             start = m.end() - len(m[0].lstrip(_EDGES))
             end = start + len(m[0].strip(_EDGES))
             name = text[start:end]
-            if len(name) <= 128 and (0 < name.find("@") < len(name) - 1 or sum(map(str.isdigit, name)) >= 6):
+            if 0 < name.find("@") < len(name) - 1 or sum(map(str.isdigit, name)) >= 6:
                 found.append((start, end, None))
     return [
         {"start": s, "end": e, "kind": kind, "name": text[s:e].lower(), "before": _word_before(text, s)}
@@ -112,10 +120,11 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _word_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``before, total``: how often each wanted word occurs in all texts."""
-    words = texts.select(F.explode_outer(F.split(F.lower("text"), r"\s+")).alias("word"))
-    keys = wanted.select("before", F.xxhash64("before").alias("key"))
-    return words.select(F.xxhash64("word").alias("key")).join(keys, "key").groupBy("before").agg(F.count("*").alias("total"))
+    """``before, total``: how often each wanted word occurs in all texts, counted where the texts are read."""
+    keys = stored(wanted.select("before", F.xxhash64("before").alias("key")), "patterns")
+    words = texts.select(F.explode_outer(F.split("text", WHITE_SPACE)).alias("word")).select(F.xxhash64(F.lower("word")).alias("key"))
+    totals = looked_up(words, keys.select("key").distinct(), "key").groupBy("key").agg(F.count("*").alias("total"))
+    return keys.join(totals, "key").select("before", "total")
 
 
 def discovered(texts: DataFrame, mentions: DataFrame, least_names: int, least_share: float) -> DataFrame:
