@@ -15,40 +15,42 @@ from tidewire.llm.language import UNKNOWN, identify_languages
 from tidewire.llm.near_copies import near_copy_groups
 from tidewire.llm.personal_data import masked
 from tidewire.llm.sampled_pieces import sampled_segmentations, vocabulary_bytes
-from tidewire.llm.tables import corpus_table, numbered, stored
+from tidewire.llm.tables import by_ids, corpus_table, numbered, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language; set ``lang`` of the others to the language found."""
-    rows = numbered(docs)
-    found = identify_languages(rows.select(F.col("row_id").alias("id"), "text"), docs)
-    found = found.where(F.col("lang_pred") != UNKNOWN).select(F.col("id").alias("row_id"), "lang_pred")
-    return rows.join(found, "row_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = identify_languages(docs.select(F.struct("*").alias("id"), "text"), docs).where(F.col("lang_pred") != UNKNOWN)
+    return found.select([F.col("lang_pred").alias("lang") if name == "lang" else F.col("id")[name].alias(name) for name in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
     rows = numbered(docs)
-    groups = near_copy_groups(rows.select(F.col("row_id").alias("id"), "text")).withColumnRenamed("id", "row_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("mark"), "row_id")
+    groups = near_copy_groups(rows.select(F.col("row_id").alias("id"), "row.text")).withColumnRenamed("id", "row_id")
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", F.xxhash64("row.text").alias("mark"), "row_id")
     places = rows.select("row_id", order.alias("place"))
     first = groups.join(places, "row_id").groupBy("component_id").agg(F.min("place").alias("place")).select("place.row_id")
-    return rows.join(first, "row_id", "left_semi").select(docs.columns)
+    return by_ids(rows, stored(first, "firsts"), "left_semi", "row_id").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
     rows = numbered(docs)
-    found = benchmark_overlap(rows.select(F.col("row_id").alias("doc_id"), "text"), corpus_table(spark, sf_dir, "benchmark"))
+    found = benchmark_overlap(rows.select(F.col("row_id").alias("doc_id"), "row.text"), corpus_table(spark, sf_dir, "benchmark"))
     found = found.where(is_contaminated()).select(F.col("doc_id").alias("row_id"))
-    return rows.join(found, "row_id", "left_anti").select(docs.columns)
+    return by_ids(rows, stored(found, "contaminated"), "left_anti", "row_id").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    rows = numbered(docs)
-    clean = masked(rows.select(F.col("row_id").alias("id"), "text")).select(F.col("id").alias("row_id"), "text")
-    return rows.drop("text", "n_chars").join(clean, "row_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    clean = masked(numbered(docs).select(F.col("row_id").alias("id"), "row.text", F.col("row").dropFields("text").alias("row")))
+    return clean.select(
+        [
+            F.col("text") if name == "text" else F.length("text").cast("long").alias(name) if name == "n_chars" else F.col("row")[name].alias(name)
+            for name in docs.columns
+        ]
+    )
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewire.llm.labels import some_of_each
 from tidewire.llm.tables import corpus_table, id_remainder
@@ -208,7 +209,7 @@ def _scorer(model: ByteNetwork | None):
 
 
 def identify_languages(texts: DataFrame, labelled: DataFrame, per_language: int = 1500) -> DataFrame:
-    """``id, lang_pred, score`` for every row of ``texts`` (columns ``id`` long, ``text``).
+    """``id, lang_pred, score`` for every row of ``texts`` (columns ``id`` of any type, ``text``).
 
     Trains on ``labelled`` (``text``, ``lang``; null labels are left out), on at most
     ``per_language`` texts of each language.  ``score`` is the probability of the
@@ -218,7 +219,8 @@ def identify_languages(texts: DataFrame, labelled: DataFrame, per_language: int
     ship_package(texts.sparkSession)
     windows, labels = labelled_windows(labelled, per_language)
     model = train(windows, labels) if labels else None
-    return texts.select("id", "text").mapInArrow(_scorer(model), "id long, lang_pred string, score double")
+    kind = StructType().add("id", texts.schema["id"].dataType).add("lang_pred", "string").add("score", "double")
+    return texts.select("id", "text").mapInArrow(_scorer(model), kind)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -266,7 +266,7 @@ def document_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     A group is named by its smallest ``doc_id``; one whose documents all lack an id has no name.
     """
     rows = numbered(corpus_table(spark, root, "documents").select("doc_id", "text"))
-    groups = near_copy_groups(rows.select(F.col("row_id").alias("id"), "text"), words=3, percent=90)
-    groups = stored(groups.withColumnRenamed("id", "row_id").join(rows.select("row_id", "doc_id"), "row_id"), "groups")
+    groups = near_copy_groups(rows.select(F.col("row_id").alias("id"), "row.text"), words=3, percent=90)
+    groups = stored(groups.withColumnRenamed("id", "row_id").join(rows.select("row_id", "row.doc_id"), "row_id"), "groups")
     names = groups.groupBy("component_id").agg(F.min("doc_id").alias("name"))
     return groups.join(names, "component_id").select("doc_id", "n_shingles", F.col("name").alias("component_id"))

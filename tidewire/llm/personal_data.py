@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewire.llm.tables import corpus_table, looked_up, stored
 from tidewire.session import ship_package
@@ -35,6 +36,9 @@ _WITH_MARK = re.compile(r"(?<!\S)(?=[^\s0-9@]*[0-9@])\S+")
 WHITE_SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 _EDGES = ".,;:!?\"'()[]{}<>"
 
+#: Spans that one broadcast may hold, about 30 MB.
+BROADCAST_SPANS = 1 << 19
+
 _MENTION = "struct<start:int,end:int,kind:string,name:string,before:string>"
 
 
@@ -207,14 +211,21 @@ def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     parts += [text[at : span["start"]], f"<{span['kind'].upper()}>"]
                 at = max(at, span["end"])
             texts.append(text if text is None else "".join(parts) + text[at:])
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column("kept"), pa.array(texts, pa.string())], ["kept", "text"])
 
 
 def masked(texts: DataFrame) -> DataFrame:
-    """``id, text`` with every span of personal data replaced by its kind, as in ``<EMAIL>``."""
-    found = personal_spans(texts).where("size(spans) > 0")
-    kind = texts.select("id").schema[0].dataType.simpleString()
-    return texts.select("id", "text").join(found, "id", "left").mapInArrow(_mask, f"id {kind}, text string")
+    """``texts`` (columns ``id``, unique, and ``text``) with every span of personal data replaced by its kind, as in ``<EMAIL>``.
+
+    Further columns stay as they are.  Up to ``BROADCAST_SPANS`` spans are sent to the
+    texts, which then stay where they are; more are joined by a shuffle of both.
+    """
+    found = stored(personal_spans(texts).where("size(spans) > 0"), "spans")
+    few = (found.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS
+    others = [column for column in texts.columns if column != "text"]
+    rows = texts.select("id", "text", F.struct(*others).alias("kept")).join(F.broadcast(found) if few else found, "id", "left")
+    kind = StructType().add("kept", rows.schema["kept"].dataType).add("text", "string")
+    return rows.select("kept", "text", "spans").mapInArrow(_mask, kind).select("kept.*", "text").select(texts.columns)
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -28,26 +28,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a number of its own for every row in ``row_id``, written and read back.
+    """``row_id, row``: every row of ``df`` as a struct with a number of its own, written and read back.
 
     Ids in the data can be missing or repeated, so rows are joined by these numbers.
     They are stored because reading the rows again could number them differently.
     """
-    return stored(df.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    return stored(df.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "numbered")
 
 
 #: Ids that one broadcast may hold, about 16 MB.
 BROADCAST_IDS = 1 << 20
 
 
-def by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows whose id is among the stored, unique ``ids`` (``left_semi``) or isn't (``left_anti``).
+def by_ids(rows: DataFrame, ids: DataFrame, how: str, key: str = "id") -> DataFrame:
+    """Rows whose ``key`` is among the stored, unique ``ids`` (``left_semi``) or isn't (``left_anti``).
 
     Few ids are sent to the rows, which then stay where they are; many are joined
     by a shuffle of both.
     """
     few = ids.count() <= BROADCAST_IDS
-    return rows.join(F.broadcast(ids) if few else ids, "id", how)
+    return rows.join(F.broadcast(ids) if few else ids, key, how)
 
 
 #: Keys that one broadcast may hold, about 16 MB.
