@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidewire.operators.article_tables import write_tables
 from tidewire.operators.enrichment_store import EnrichmentLog
+from tidewire.operators.models import silver_news
 from tidewire.operators.quality import CheckFailed
 from tidewire.plans import cycle, ingest
 from tidewire.schemas import BRONZE_NEWS, GOLD_AI_NEWS
@@ -32,7 +34,7 @@ def test_rebuild_fails_on_a_missing_title(spark):
     rows = [("a", _payload("a", "ok"), 1, t, 0), ("b", _payload("b", "x").replace('"title": "x"', '"title": 5'), 2, t, 0)]
     bronze = spark.createDataFrame(rows, BRONZE_NEWS)
     with pytest.raises(CheckFailed, match="silver_news.title: 1 nulls"):
-        cycle.rebuild_tables(bronze, _fresh(spark, "bad"))
+        write_tables(silver_news(bronze), _fresh(spark, "bad"))
 
 
 def test_rebuild_twice_gives_the_same_tables(spark):
@@ -71,7 +73,9 @@ def test_processing_cycle_appends_one_run(spark):
     root = data_dir("sf0.001")
     store = _fresh(spark, "cycle")
     row = cycle.processing_cycle(spark, root, store=store).first()
-    assert row.failures == 0 and row.fetched == ingest.ingest_counts(spark, root).first().consumed
+    stored = spark.read.parquet(f"{root}/bronze_news.parquet").selectExpr("kafka_partition as partition", "kafka_offset as offset")
+    new = ingest.validate_messages(spark, root).where("valid").join(stored, ["partition", "offset"], "left_anti")
+    assert row.failures == 0 and row.fetched == new.count() > 0
     assert row.ai_calls <= 10
     runs = spark.read.parquet(f"{store}/pipeline_runs.parquet")
     assert runs.count() == spark.read.parquet(f"{root}/pipeline_runs.parquet").count() + 1

@@ -58,8 +58,8 @@ class Provider:
 class ReplayClient:
     """Answers from a recorded attempt log carried with the article row.
 
-    The row's ``replay`` context maps attempt numbers to the recorded
-    ``(response, error)``; a missing attempt fails with ``no response``.
+    The row's ``replay`` context maps attempt numbers to what was recorded, here
+    ``response`` and ``error``; a missing attempt fails with ``no response``.
     """
 
     def __call__(self, prompt: str, context: dict) -> str:
@@ -67,10 +67,9 @@ class ReplayClient:
         hit = recorded.get(context["attempt"])
         if hit is None:
             raise ProviderError("no response")
-        response, error = hit
-        if error is not None:
-            raise ProviderError(error)
-        return response
+        if hit["error"] is not None:
+            raise ProviderError(hit["error"])
+        return hit["response"]
 
 
 def replay_provider(label: str) -> Provider:
@@ -80,7 +79,7 @@ def replay_provider(label: str) -> Provider:
 def _replay_context(value) -> dict:
     if value is None:
         return {}
-    return {int(r["attempt"]): (r["response"], r["error"]) for r in value}
+    return {int(recorded["attempt"]): recorded for recorded in value}
 
 
 def failover_calls(providers: list[Provider], max_attempts: int = 3, interval_s: float = 0.0,
@@ -88,7 +87,7 @@ def failover_calls(providers: list[Provider], max_attempts: int = 3, interval_s:
     """The ``mapInPandas`` function making the calls for a stream of article batches.
 
     Input columns: ``queue_pos``, ``article_id``, ``prompt`` and optionally
-    ``replay``.  Articles are handled in input order, ``interval_s`` apart.
+    ``replay``.  Articles are handled in input order, and calls are ``interval_s`` apart.
     """
     if not providers:
         raise ValueError("at least one provider is needed")
@@ -105,14 +104,14 @@ def failover_calls(providers: list[Provider], max_attempts: int = 3, interval_s:
             for row in batch.itertuples(index=False):
                 if stopped:
                     break
-                if not first and interval_s > 0:
-                    time.sleep(interval_s)
-                first = False
                 context = {"replay": _replay_context(row.replay) if has_replay else {}}
                 quota_hit: set[str] = set()
                 for k in range(max_attempts):
                     i = k % len(clients)
                     context["attempt"] = k
+                    if not first and interval_s > 0:
+                        time.sleep(interval_s)
+                    first = False
                     response, error = None, None
                     try:
                         response = clients[i](row.prompt, context)

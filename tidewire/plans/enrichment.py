@@ -18,6 +18,7 @@ from tidewire.operators.enrichment_store import EnrichmentLog
 from tidewire.operators.failover import Provider, infer_with_failover as call_models, replay_provider
 from tidewire.plans.serving import silver
 from tidewire.session import fresh_dir, ship_package, use_utc
+from tidewire.sources.chat import RecordedReplies, chat_provider
 from tidewire.tables import read_table
 
 UTC = dt.timezone.utc
@@ -116,57 +117,76 @@ def infer_with_failover(spark: SparkSession, root: str, providers: list[Provider
     return spark.read.parquet(target).select("article_id", "attempt", "model", "response", "error")
 
 
-def enrich_backlog_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_AS_OF,
-                         providers: list[Provider] | None = None, interval_s: float = 0.0,
-                         daily: int = E.DAILY_BUDGET, per_cycle: int = E.PER_CYCLE,
-                         store: str | None = None, silver_root: str | None = None,
-                         runs_root: str | None = None) -> DataFrame:
-    """Select the cycle's queue within budget, call the models, upsert the successes.
+def reply_context(replies: DataFrame) -> DataFrame:
+    """Per article, its recorded HTTP replies; a few per article."""
+    return replies.groupBy("article_id").agg(F.collect_list(F.struct("attempt", "status", "body")).alias("replay"))
 
-    Returns one row per queued article with its status (ok, failed,
-    quota_exhausted or skipped after a quota stop) and, for successes, model,
-    importance and category.  The attempt log is written once and every
-    result is derived from it.  ``silver_root`` names a folder holding an
-    already written silver table; by default silver is derived from bronze.
-    ``runs_root`` names a folder holding the runs that count towards the day's
-    budget.  A ``store`` keeps its enrichments: a later call with the same one
-    doesn't ask about them again.
+
+def recorded_chat_providers(labels: list[str] = E.PROVIDERS) -> list[Provider]:
+    """Chat providers whose servers are the recorded replies."""
+    return [chat_provider(label, "https://models.invalid/v1/chat/completions", "", RecordedReplies) for label in labels]
+
+
+def enrich(silver: DataFrame, log: EnrichmentLog, limit: int, providers: list[Provider], as_of: dt.datetime,
+           replay: DataFrame | None = None, interval_s: float = 0.0) -> DataFrame:
+    """Ask the models about the newest ``limit`` articles of ``silver`` that ``log`` lacks, and store the answers.
+
+    Returns ``queue_pos, article_id, status, model`` and the answer's ``fields`` for every
+    article picked; those after a quota stop are ``skipped``.  ``replay`` has recorded
+    answers per article for providers that replay them.  The attempt log is written once
+    and every result is derived from it.
     """
-    use_utc(spark)
-    work = store or fresh_dir(spark, "enrich-cycle")
-    limit = cycle_limit(spark, runs_root or root, as_of, daily, per_cycle)
-    stored = EnrichmentLog(spark, f"{work}/gold_ai_news", base=read_table(spark, root, "gold_ai_news"))
-    enrichments = stored.current()
-    articles = read_table(spark, silver_root, "silver_news") if silver_root else silver(spark, root)
-    picked = E.queue(articles, enrichments, limit)
+    spark = silver.sparkSession
     queue_path = fresh_dir(spark, "queue")
-    picked.withColumn(
+    E.queue(silver, log.current(), limit).withColumn(
         "queue_pos", F.row_number().over(Window.orderBy(*E.queue_order())).cast("bigint")).write.parquet(queue_path)
     ordered = spark.read.parquet(queue_path)
     prompts = E.build_prompts(ordered.select("article_id", "title", "source", "content_clean"))
-    calls_in = (
-        ordered.select("queue_pos", "article_id")
-        .join(prompts.select("article_id", "prompt"), "article_id")
-        .join(replay_context(_attempts(spark, root).join(ordered.select("article_id"), "article_id", "left_semi")),
-              "article_id", "left")
-        .repartition(1).sortWithinPartitions("queue_pos")
-    )
-    log = call_models(calls_in, providers or replay_providers(), E.MAX_ATTEMPTS, interval_s, stop_on_quota=True)
+    calls_in = ordered.select("queue_pos", "article_id").join(prompts.select("article_id", "prompt"), "article_id")
+    if replay is not None:
+        calls_in = calls_in.join(replay, "article_id", "left")
+    calls_in = calls_in.repartition(1).sortWithinPartitions("queue_pos")
     log_path = fresh_dir(spark, "attempt-log")
-    log.write.parquet(log_path)
-    written = spark.read.parquet(log_path)
-    outcomes = E.resolve_attempts(written)
-    results = outcomes.where(F.col("status") == "ok").select(
+    call_models(calls_in, providers, E.MAX_ATTEMPTS, interval_s, stop_on_quota=True).write.parquet(log_path)
+    outcomes = E.resolve_attempts(spark.read.parquet(log_path), [p.label for p in providers])
+    log.append(outcomes.where(F.col("status") == "ok").select(
         "article_id",
         *[F.col(f"fields.{f}").alias(f) for f in E.OUTPUT_FIELDS],
         "model", E.ts_lit(as_of).alias("processed_at"),
-    )
-    stored.append(results)
-    report = ordered.select("article_id", "queue_pos").join(outcomes, "article_id", "left").orderBy("queue_pos")
-    return report.select(
-        "article_id",
-        F.coalesce(F.col("status"), F.lit("skipped")).alias("status"),
-        "model",
-        F.col("fields.importance").alias("importance"),
-        F.col("fields.category").alias("category"),
-    )
+    ))
+    return ordered.select("article_id", "queue_pos").join(outcomes, "article_id", "left").select(
+        "queue_pos", "article_id", F.coalesce(F.col("status"), F.lit("skipped")).alias("status"), "model", "fields")
+
+
+def enrich_backlog_cycle(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_AS_OF,
+                         providers: list[Provider] | None = None, interval_s: float = 0.0,
+                         daily: int = E.DAILY_BUDGET, per_cycle: int = E.PER_CYCLE,
+                         store: str | None = None) -> DataFrame:
+    """Select the cycle's queue within budget, call the models, upsert the successes.
+
+    Returns one row per queued article with its status (ok, failed,
+    quota_exhausted or skipped after a quota stop) and, for successes, model,
+    importance and category.  A ``store`` keeps its enrichments: a later call with the
+    same one doesn't ask about them again.
+    """
+    work = store or fresh_dir(spark, "enrich-cycle")
+    log = EnrichmentLog(spark, f"{work}/gold_ai_news", base=read_table(spark, root, "gold_ai_news"))
+    report = enrich(silver(spark, root), log, cycle_limit(spark, root, as_of, daily, per_cycle), providers or replay_providers(), as_of,
+                    None if providers else replay_context(_attempts(spark, root)), interval_s)
+    return report.orderBy("queue_pos").select(
+        "article_id", "status", "model", F.col("fields.importance").alias("importance"), F.col("fields.category").alias("category"))
+
+
+def enrich_live_providers(spark: SparkSession, root: str, as_of: dt.datetime = CYCLE_AS_OF, providers: list[Provider] | None = None,
+                          interval_s: float = 0.0, store: str | None = None) -> DataFrame:
+    """Enrich the cycle's queue through chat models behind HTTP; returns every article picked with its status and answer.
+
+    ``providers`` are made by ``tidewire.sources.chat.chat_provider``.  Without them the
+    recorded replies of ``provider_replies`` stand in for the servers.
+    """
+    work = store or fresh_dir(spark, "enrich-live")
+    ship_package(spark)
+    log = EnrichmentLog(spark, f"{work}/gold_ai_news", base=read_table(spark, root, "gold_ai_news"))
+    replay = None if providers else reply_context(read_table(spark, root, "provider_replies"))
+    report = enrich(silver(spark, root), log, cycle_limit(spark, root, as_of), providers or recorded_chat_providers(), as_of, replay, interval_s)
+    return report.orderBy("queue_pos").select("article_id", "status", "model", "fields.*")

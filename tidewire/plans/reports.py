@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import history
 from tidewire.operators import models as M
+from tidewire.operators import stories
 from tidewire.operators.analytics import filter_important, unenriched
 from tidewire.operators.importance import predict_importance
 from tidewire.operators.validate import distinct_records, validate_messages
 from tidewire.session import use_utc
 from tidewire.sources.topic import read_topic_batch
-from tidewire.tables import read_table, table_path
+from tidewire.tables import read_table, stored, table_path
 
 # Unicode's white space: U+0009 to U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000 to
 # U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
@@ -29,6 +30,13 @@ def silver_news_by_source_day(spark: SparkSession, root: str) -> DataFrame:
     return dated.groupBy("source", F.to_date("published").alias("day")).agg(F.count(F.lit(1)).alias("articles"))
 
 
+def story_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The story that each article belongs to, its size and its sources; see ``tidewire.operators.stories``."""
+    use_utc(spark)
+    articles = M.silver_news(read_table(spark, root, "bronze_news")).select("article_id", "title", "published", "source")
+    return stories.story_groups(stored(articles, "articles"))
+
+
 def trending_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Articles per keyword and day beside those of the week before that day.
 

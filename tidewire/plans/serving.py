@@ -7,8 +7,9 @@ cycle writes them as tables (``tidewire.plans.cycle``).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.display import keywords_text, minute_text, sentiment_icon, short_id
@@ -16,12 +17,18 @@ from tidewire.functions.text import contains_term
 from tidewire.operators import analytics as A
 from tidewire.operators import models as M
 from tidewire.operators import quality as Q
-from tidewire.session import use_utc
+from tidewire.operators.article_tables import ArticleTables
+from tidewire.session import fresh_dir, use_utc
 from tidewire.tables import read_table
 
 UTC = dt.timezone.utc
 
 
+def newest_first() -> list[Column]:
+    """By publish time, articles without one last."""
+    return [F.col("published").desc_nulls_last(), F.col("article_id").asc()]
+
+
 def _bronze(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, root, "bronze_news")
@@ -182,18 +189,36 @@ def ops_summary(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime
 
 # --- pages ----------------------------------------------------------------------
 
-def alerts_page(spark: SparkSession, root: str, threshold: int = A.ALERT_LEVEL, limit: int = 50) -> DataFrame:
-    """Newest important enriched articles with their scores and article fields."""
-    e = A.filter_important(_enrichments(spark, root), threshold).select(
+def alerts(silver: DataFrame, enrichments: DataFrame, threshold: int = A.ALERT_LEVEL, limit: int = 50) -> DataFrame:
+    e = A.filter_important(enrichments, threshold).select(
         "article_id", "importance", "category", "sentiment", "summary", "reason", "keywords", "processed_at"
     )
+    order = [F.col("processed_at").desc(), F.col("importance").desc(), F.col("article_id").asc()]
+    return A.enriched_articles(e, silver).orderBy(*order).limit(limit)
+
+
+def latest(gold: DataFrame, limit: int = 100) -> DataFrame:
     return (
-        A.enriched_articles(e, silver(spark, root))
-        .orderBy(F.col("processed_at").desc(), F.col("importance").desc(), F.col("article_id").asc())
+        gold.orderBy(*newest_first())
         .limit(limit)
+        .select(
+            "article_id", "published", "title", F.col("source_domain").alias("source"),
+            F.col("reading_time_min").alias("min_read"), "url",
+        )
     )
 
 
+def found(silver: DataFrame, enrichments: DataFrame, term: str = "KAZU", limit: int = 100) -> DataFrame:
+    hits = silver.where(contains_term(F.col("title"), term) | contains_term(F.col("content_clean"), term))
+    scored = A.articles_with_scores(hits.select("article_id", "published", "title", "source", "url"), enrichments)
+    return scored.orderBy(*newest_first()).limit(limit)
+
+
+def alerts_page(spark: SparkSession, root: str, threshold: int = A.ALERT_LEVEL, limit: int = 50) -> DataFrame:
+    """Newest important enriched articles with their scores and article fields."""
+    return alerts(silver(spark, root), _enrichments(spark, root), threshold, limit)
+
+
 def alert_display_rows(spark: SparkSession, root: str, threshold: int = A.ALERT_LEVEL, limit: int = 50) -> DataFrame:
     """Alert rows with keyword text, sentiment icon, minute-precision time and short id."""
     a = alerts_page(spark, root, threshold, limit)
@@ -208,26 +233,47 @@ def alert_display_rows(spark: SparkSession, root: str, threshold: int = A.ALERT_
 
 def latest_news_page(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
     """The most recently published distinct articles with their reading time."""
-    return (
-        gold(spark, root)
-        .orderBy(F.col("published").desc_nulls_last(), F.col("article_id").asc())
-        .limit(limit)
-        .select(
-            "article_id", "published", "title", F.col("source_domain").alias("source"),
-            F.col("reading_time_min").alias("min_read"), "url",
-        )
-    )
+    return latest(gold(spark, root), limit)
 
 
 def search_page(spark: SparkSession, root: str, term: str = "KAZU", limit: int = 100) -> DataFrame:
     """Articles containing ``term``, newest first, with importance and category when enriched."""
-    s = silver(spark, root)
-    hits = s.where(contains_term(F.col("title"), term) | contains_term(F.col("content_clean"), term))
-    return (
-        A.articles_with_scores(hits.select("article_id", "published", "title", "source", "url"), _enrichments(spark, root))
-        .orderBy(F.col("published").desc_nulls_last(), F.col("article_id").asc())
-        .limit(limit)
-    )
+    return found(silver(spark, root), _enrichments(spark, root), term, limit)
+
+
+def stored_pages(tables: ArticleTables, enrichments: DataFrame) -> DataFrame:
+    """The lines of the alerts, latest-news and search pages (``page, pos, article_id, title, published``).
+
+    They are read from the stored article tables alone, so they change with a refresh only.
+    """
+    articles = tables.read("silver_news")
+    pages = {
+        "alerts": (alerts(articles, enrichments), [F.col("processed_at").desc(), F.col("importance").desc(), F.col("article_id")]),
+        "latest": (latest(tables.read("gold_news")), newest_first()),
+        "search": (found(articles, enrichments), newest_first()),
+    }
+    # A page has a hundred lines at most, so numbering them in one task is no burden.
+    lines = [
+        page.select(
+            F.lit(name).alias("page"), F.row_number().over(Window.orderBy(*order)).alias("pos"), "article_id", "title", "published")
+        for name, (page, order) in pages.items()
+    ]
+    return reduce(DataFrame.unionByName, lines)
+
+
+def pages_from_store(spark: SparkSession, root: str, store: str | None = None,
+                     first_until: dt.datetime = dt.datetime(2026, 3, 12, tzinfo=UTC)) -> DataFrame:
+    """The pages before and after a refresh of the stored tables; ``refresh`` tells whose tables were read.
+
+    The first refresh knows bronze landed before ``first_until``, the second all of it.
+    """
+    work = store or fresh_dir(spark, "pages")
+    tables, bronze = ArticleTables(spark, f"{work}/articles"), _bronze(spark, root)
+    for number, rows in enumerate([bronze.where(F.col("ingested_at") < A.ts_lit(first_until)), bronze], 1):
+        tables.refresh(M.silver_news(rows))
+        lines = stored_pages(tables, _enrichments(spark, root))
+        lines.select(F.lit(number).alias("refresh"), "*").write.mode("append").parquet(f"{work}/pages")
+    return spark.read.parquet(f"{work}/pages")
 
 
 def statistics_page(spark: SparkSession, root: str) -> DataFrame:

@@ -113,6 +113,14 @@ MODEL_ATTEMPTS = _s(
     ("attempted_at", TimestampType()),
 )
 
+PROVIDER_REPLIES = _s(
+    ("article_id", StringType()),
+    ("attempt", IntegerType()),
+    ("model", StringType()),
+    ("status", IntegerType()),
+    ("body", StringType()),
+)
+
 PIPELINE_RUNS = _s(
     ("run_at", TimestampType()),
     ("fetched", IntegerType()),
@@ -141,6 +149,7 @@ TABLES = {
     "gold_news": GOLD_NEWS,
     "gold_ai_news": GOLD_AI_NEWS,
     "model_attempts": MODEL_ATTEMPTS,
+    "provider_replies": PROVIDER_REPLIES,
     "pipeline_runs": PIPELINE_RUNS,
     "dead_letters": DEAD_LETTER,
 }

@@ -69,6 +69,15 @@ class UrllibTransport:
         except urllib.error.HTTPError as err:
             raise HttpStatusError(err.code) from err
 
+    def exchange(self, url: str, headers: dict, body: bytes, timeout: float, context: dict | None = None) -> tuple[int, str]:
+        """Status and text of the reply to a POST, also for statuses that report an error."""
+        req = urllib.request.Request(url, data=body, headers=headers, method="POST")
+        try:
+            with urllib.request.urlopen(req, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", "replace")
+
 
 def fetch_with_retries(get: Callable[[str, float], tuple[int, bytes]], url: str, policy: RetryPolicy,
                        sleep: Callable[[float], None] = time.sleep) -> tuple[int | None, str | None, bytes | None, int]:

@@ -26,9 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.functions.messages import message_json
 from tidewire.functions.times import iso_instant
-from tidewire.operators.validate import RECORD_KEY, dead_letters, validate_messages
+from tidewire.operators.validate import RECORD_KEY, dead_letter_json, dead_letters, validate_messages
 from tidewire.schemas import BRONZE_NEWS, DEAD_LETTER
 from tidewire.sources.topic import TOPIC
+from tidewire.sources.topic_log import TopicLog
 from tidewire.tables import read_parquet_if_present, table_path
 
 BATCH_COLUMN = "batch_id"
@@ -38,15 +39,20 @@ def _batch_dir(root: str, name: str, batch_id: int) -> str:
     return f"{table_path(root, name)}/{BATCH_COLUMN}={batch_id}"
 
 
-def landed_keys(spark: SparkSession, store: str, before_batch: int, lo: int, hi: int, topic: str = TOPIC) -> DataFrame | None:
+def landed_keys(spark: SparkSession, store: str, before_batch: int, lo: int, hi: int, topic: str = TOPIC,
+                stored: DataFrame | None = None) -> DataFrame | None:
     """(topic, partition, offset) of records landed by earlier batches within an offset range.
 
     Bronze rows don't say their topic: a store takes one, named by ``topic``.
+    ``stored`` is bronze that was landed before the store began.
 
     The range filter reaches the Parquet scan, so row groups of other
     offsets are skipped by their statistics.
     """
     frames = []
+    if stored is not None:
+        frames.append(stored.where(F.col("kafka_offset").between(lo, hi)).select(
+            F.lit(topic).alias("topic"), F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset")).distinct())
     for name, part, off in (("bronze_news", "kafka_partition", "kafka_offset"),
                             ("dead_letters", "source_partition", "source_offset")):
         landed = read_parquet_if_present(spark, table_path(store, name))
@@ -87,16 +93,21 @@ class TopicLanding:
     (or, in tests, for stopping a run between a write and its commit).
     ``on_valid(valid, batch_id, landed_at)`` receives the batch's validated
     messages, for downstream steps such as keeping silver current.
+    ``stored`` is bronze landed before this store began; its records never land again.
+    ``dead_topic`` also gets the rejected records, as the dead-letter topic carries them.
     """
 
     def __init__(self, spark: SparkSession, store: str,
                  after_write: Callable[[int], None] | None = None,
                  on_valid: Callable[[DataFrame, int, dt.datetime], None] | None = None,
-                 clock: Callable[[], dt.datetime] | None = None):
+                 clock: Callable[[], dt.datetime] | None = None,
+                 stored: DataFrame | None = None, dead_topic: TopicLog | None = None):
         self.spark = spark
         self.store = store
         self.after_write = after_write
         self.on_valid = on_valid
+        self.stored = stored
+        self.dead_topic = dead_topic
         self.clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
         # batch id -> (records, valid) as observed while writing the batch
         self.counts: dict[int, tuple[int, int]] = {}
@@ -109,12 +120,12 @@ class TopicLanding:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         landed_at = self.clock()
         records = batch.dropDuplicates(RECORD_KEY)
-        if any(read_parquet_if_present(self.spark, table_path(self.store, n)) is not None
-               for n in ("bronze_news", "dead_letters")):
+        landed = any(read_parquet_if_present(self.spark, table_path(self.store, n)) is not None for n in ("bronze_news", "dead_letters"))
+        if landed or self.stored is not None:
             bounds = records.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.min("topic").alias("topic")).first()
             earlier = None
             if bounds.lo is not None:
-                earlier = landed_keys(self.spark, self.store, batch_id, bounds.lo, bounds.hi, bounds.topic)
+                earlier = landed_keys(self.spark, self.store, batch_id, bounds.lo, bounds.hi, bounds.topic, self.stored)
             if earlier is not None:
                 records = records.join(earlier, RECORD_KEY, "left_anti")
         seen = Observation(f"landing-{batch_id}")
@@ -125,6 +136,8 @@ class TopicLanding:
                 _batch_dir(self.store, "bronze_news", batch_id))
             dead_letters(checked, F.lit(landed_at)).write.mode("overwrite").parquet(
                 _batch_dir(self.store, "dead_letters", batch_id))
+            if self.dead_topic:
+                self.dead_topic.publish(dead_letter_json(dead_letters(checked, F.lit(landed_at))), part=batch_id)
             if self.on_valid:
                 self.on_valid(checked.where("valid"), batch_id, landed_at)
             metrics = seen.get

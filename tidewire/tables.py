@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from tidewire.schemas import TABLES
+from tidewire.session import fresh_dir
 
 
 def _missing(err: AnalysisException) -> bool:
@@ -43,6 +44,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Cuts the lineage and keeps the rows on storage that outlives executors, so
+    a lost one costs its running tasks and nothing already computed.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table_or_empty(spark: SparkSession, root: str, name: str = "gold_ai_news") -> DataFrame:
     """``read_table`` under the name the jobs use for optional inputs."""
     return read_table(spark, root, name)
