@@ -15,7 +15,8 @@ from tidewire.llm.language import UNKNOWN, identify_languages
 from tidewire.llm.near_copies import near_copy_groups
 from tidewire.llm.personal_data import masked
 from tidewire.llm.sampled_pieces import sampled_segmentations, vocabulary_bytes
-from tidewire.llm.tables import by_ids, corpus_table, numbered, stored
+from tidewire.llm.tables import by_ids, corpus_table, numbered
+from tidewire.tables import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm.tables import corpus_table, looked_up, stored
+from tidewire.llm.tables import corpus_table, looked_up
+from tidewire.tables import stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What stands between words; digits, letters and everything beyond ASCII make up words.

@@ -28,10 +28,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewire.llm.components import components
-from tidewire.llm.tables import by_ids, corpus_table, numbered, stored
+from tidewire.operators.components import components
+from tidewire.llm.tables import by_ids, corpus_table, numbered
 from tidewire.llm.wordhash import mix64, shingle_hashes, text_chunks, words_of
 from tidewire.session import ship_package
+from tidewire.tables import stored
 
 _DIGESTS = "id long, n_shingles long, digest_a long, digest_b long"
 _SIGNED = "id long, signatures array<long>"

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewire.llm.tables import corpus_table, looked_up, stored
+from tidewire.llm.tables import corpus_table, looked_up
 from tidewire.session import ship_package
+from tidewire.tables import stored
 
 KINDS = ("email", "ip", "card", "phone")
 
