@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.tables import stored
@@ -16,12 +17,20 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``row_id, row``: every row of ``df`` as a struct with a number of its own, written and read back.
+    """``row_id, row``: every row of ``df`` as a struct with a number of its own, the same whenever it is read.
 
-    Ids in the data can be missing or repeated, so rows are joined by these numbers.
-    They are stored because reading the rows again could number them differently.
+    Ids in the data can be missing or repeated, so rows are joined by these numbers.  A row
+    of a Parquet table is numbered by its file and its place there, without a copy of
+    the table; any other DataFrame is written first.
     """
-    return stored(df.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "numbered")
+    try:
+        placed = df.select(F.struct(*df.columns).alias("row"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("place"))
+    except AnalysisException:
+        return numbered(stored(df, "numbered"))
+    # Only the names of files are numbered in one task.
+    file = F.row_number().over(Window.orderBy("path"))
+    files = stored(placed.select("path").distinct().withColumn("file", file), "files")
+    return placed.join(F.broadcast(files), "path").select((F.shiftleft(F.col("file").cast("long"), 40) + F.col("place")).alias("row_id"), "row")
 
 
 #: Ids that one broadcast may hold, about 16 MB.
