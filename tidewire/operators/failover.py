@@ -59,7 +59,7 @@ class ReplayClient:
     """Answers from a recorded attempt log carried with the article row.
 
     The row's ``replay`` context maps attempt numbers to what was recorded, here
-    ``response`` and ``error``; a missing attempt fails with ``no response``.
+    ``(response, error)``; a missing attempt fails with ``no response``.
     """
 
     def __call__(self, prompt: str, context: dict) -> str:
@@ -67,9 +67,10 @@ class ReplayClient:
         hit = recorded.get(context["attempt"])
         if hit is None:
             raise ProviderError("no response")
-        if hit["error"] is not None:
-            raise ProviderError(hit["error"])
-        return hit["response"]
+        response, error = hit
+        if error is not None:
+            raise ProviderError(error)
+        return response
 
 
 def replay_provider(label: str) -> Provider:
@@ -79,7 +80,7 @@ def replay_provider(label: str) -> Provider:
 def _replay_context(value) -> dict:
     if value is None:
         return {}
-    return {int(recorded["attempt"]): recorded for recorded in value}
+    return {int(r["attempt"]): tuple(r[field] for field in r if field != "attempt") for r in value}
 
 
 def failover_calls(providers: list[Provider], max_attempts: int = 3, interval_s: float = 0.0,

@@ -71,5 +71,4 @@ class RecordedReplies:
     """A transport that answers from recorded replies (``attempt, status, body``) carried with the article."""
 
     def exchange(self, url: str, headers: dict, body: bytes, timeout: float, context: dict) -> tuple[int | None, str | None]:
-        reply = context["replay"].get(context["attempt"])
-        return (None, None) if reply is None else (reply["status"], reply["body"])
+        return context["replay"].get(context["attempt"], (None, None))
