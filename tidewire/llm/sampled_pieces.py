@@ -382,7 +382,7 @@ def _sampler(model: bytes, samples: int, chunk_bytes: int):
     return sample
 
 
-def sampled_segmentations(texts: DataFrame, model: bytes, samples: int = 2, chunk_bytes: int = 1 << 18) -> DataFrame:
+def sampled_segmentations(texts: DataFrame, model: bytes, samples: int = 2, chunk_bytes: int = 1 << 20) -> DataFrame:
     """Up to ``samples`` different segmentations of every row of ``texts`` (columns ``id``, ``text``).
 
     Returns ``id, sample`` (from 1, in the order found), ``piece_ids``,
