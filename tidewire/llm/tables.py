@@ -21,7 +21,8 @@ def numbered(df: DataFrame) -> DataFrame:
 
     Ids in the data can be missing or repeated, so rows are joined by these numbers.  A row
     of a Parquet table is numbered by its file and its place there, without a copy of
-    the table; any other DataFrame is written first.
+    the table; any other DataFrame is written first.  Store a table whose rows were
+    multiplied, as by exploding, before numbering it: their places would repeat.
     """
     try:
         placed = df.select(F.struct(*df.columns).alias("row"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("place"))
