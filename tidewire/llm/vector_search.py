@@ -8,6 +8,8 @@ below the worst k-th score in the query node, all those pairs are skipped at onc
 On the cluster, data and queries are cut into blocks of bounded size around common
 centres.  A first pass compares each query with one near block, which gives it a
 k-th score to beat; then only pairs of blocks whose bound beats that are compared.
+For that, few queries share one block, so that no vector is sent once per centre;
+within a pair of blocks the trees tell near queries from far ones.
 """
 
 from __future__ import annotations
@@ -54,6 +56,15 @@ def far_apart(vectors: np.ndarray, count: int) -> np.ndarray:
     return np.array(picked)
 
 
+def in_a_chain(centres: np.ndarray) -> np.ndarray:
+    """The centres in an order in which each is the nearest one left to the one before it."""
+    left, chain = list(range(1, len(centres))), [0]
+    while left:
+        gaps = ((centres[left] - centres[chain[-1]]) ** 2).sum(1)
+        chain.append(left.pop(int(gaps.argmin())))
+    return centres[chain]
+
+
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(1) - 2 * vectors @ centres.T).argmin(1)
 
@@ -144,6 +155,16 @@ def _blocks(rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(parts), "cell").withColumn("block", F.concat_ws(":", "cell", part)).drop("parts")
 
 
+def _filled(rows: DataFrame) -> DataFrame:
+    """The rows in blocks of about ``BLOCK`` rows, each from one cell or from a few that lie beside each other."""
+    cells = rows.groupBy("cell").agg(F.count("*").alias("own"))
+    # One row per cell, of which there are at most CENTRES.
+    earlier = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("before", F.coalesce(F.sum("own").over(earlier), F.lit(0)))
+    place = F.col("before") + F.pmod(F.xxhash64("id", F.lit(2)), "own")
+    return rows.join(F.broadcast(cells), "cell").withColumn("block", F.floor(place / BLOCK).cast("string")).drop("own", "before")
+
+
 def _ball(frame: pd.DataFrame) -> pd.DataFrame:
     vectors = _matrix(frame["vector"])
     centre = vectors.mean(0)
@@ -201,7 +222,7 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataF
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     centres = _matrix(sample["vector"])
-    centres = centres[far_apart(centres, CENTRES)]
+    centres = in_a_chain(centres[far_apart(centres, CENTRES)])
     kind = vectors.schema["vector"].dataType.simpleString()
     placed = stored(vectors.mapInPandas(_assigner(centres), f"id long, vector {kind}, asks boolean, cell int"), "vectors")
 
@@ -213,9 +234,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataF
         _top(_compared(first, queries, data, k), k).groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least"))
         .where(F.col("n") == k).select(F.col("query_id").alias("id"), F.col("least").cast("double"))
     )
-    raised = stored(
-        queries.drop("floor").join(floors, "id", "left").withColumn("floor", F.coalesce("least", F.lit(float("-inf")))).drop("least"), "floors"
-    )
+    known = queries.drop("floor").join(floors, "id", "left").withColumn("floor", F.coalesce("least", F.lit(float("-inf")))).drop("least")
+    raised = stored(_filled(known), "floors")
 
     shape = "block string, centre array<double>, radius double, floor double"
     q = stored(raised.groupBy("block").applyInPandas(_ball, shape), "query-balls")
