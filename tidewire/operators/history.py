@@ -8,51 +8,48 @@ from pyspark.sql import functions as F
 from tidewire.functions.jsonfields import string_field
 from tidewire.functions.times import iso_instant
 from tidewire.operators.models import LANDING_ORDER, parse_bronze
+from tidewire.tables import stored
 
 WORDING = ["title", "content_clean"]
-
-
-def _starts_revision(window) -> Column:
-    """Whether a row words its article differently from the row before it."""
-    same = F.lit(True)
-    for name in WORDING:
-        same = same & F.lag(name).over(window).eqNullSafe(F.col(name))
-    return (F.row_number().over(window) == 1) | ~same
+DELIVERY = ["article_id", "kafka_partition", "kafka_offset"]
 
 
 def article_revisions(bronze: DataFrame) -> DataFrame:
     """Every wording of every article and from when to when it was current.
 
-    Deliveries landed again after a crash count once.  Runs of one wording are
-    found within each hour of landing first and joined across hours afterwards,
-    so an article that is re-sent all month is not sorted in one task.
+    Deliveries landed again after a crash count once.  Wordings are compared by their
+    hashes within each hour of landing; across hours only the first and last hash of an
+    hour are, so an article that is re-sent all month takes one small row per hour in
+    one task.  The texts are fetched for the first delivery of each revision.
     """
-    delivery = Window.partitionBy("article_id", "kafka_partition", "kafka_offset").orderBy("ingested_at")
-    once = bronze.withColumn("_copy", F.row_number().over(delivery)).where("_copy = 1").drop("_copy")
-    rows = parse_bronze(once).select("article_id", *LANDING_ORDER, *WORDING)
-
-    hour = Window.partitionBy("article_id", "_hour").orderBy(*LANDING_ORDER)
-    runs = (
-        rows.withColumn("_hour", F.date_trunc("hour", "ingested_at"))
-        .withColumn("_start", _starts_revision(hour))
-        .withColumn("_run", F.sum(F.col("_start").cast("int")).over(hour))
-    )
-    first = F.min(F.struct(*LANDING_ORDER, *WORDING)).alias("_first")
-    pieces = runs.groupBy("article_id", "_hour", "_run").agg(first, F.count(F.lit(1)).alias("deliveries"))
-
-    article = Window.partitionBy("article_id").orderBy(*LANDING_ORDER)
-    joined = (
-        pieces.select("article_id", "_first.*", "deliveries")
-        .withColumn("_start", _starts_revision(article))
-        .withColumn("revision", F.sum(F.col("_start").cast("bigint")).over(article))
-        .groupBy("article_id", "revision").agg(first, F.sum("deliveries").alias("deliveries"))
-    )
-    return joined.select(
-        "article_id", "revision", "_first.title", "_first.content_clean",
-        F.col("_first.ingested_at").alias("valid_from"),
-        F.lead("_first.ingested_at").over(Window.partitionBy("article_id").orderBy("revision")).alias("valid_to"),
-        "deliveries",
+    once = bronze.groupBy(*DELIVERY).agg(F.min(F.struct("ingested_at", "payload")).alias("_first")).select(*DELIVERY, "_first.*")
+    rows = stored(parse_bronze(once).select(*DELIVERY, "ingested_at", *WORDING), "wordings")
+
+    hour = Window.partitionBy("article_id", "hour").orderBy(*LANDING_ORDER)
+    marks = rows.select(*DELIVERY, "ingested_at", F.date_trunc("hour", "ingested_at").alias("hour"),
+                        F.sha2(F.to_json(F.struct(*WORDING)), 256).alias("mark"))
+    starts = (F.row_number().over(hour) == 1) | (F.col("mark") != F.lag("mark").over(hour))
+    runs = marks.withColumn("starts", starts.cast("bigint")).withColumn("run", F.sum("starts").over(hour))
+
+    # An hour that begins with the wording the hour before ended with goes on with its last revision.
+    hours = runs.groupBy("article_id", "hour").agg(
+        F.min_by("mark", F.struct(*LANDING_ORDER)).alias("first"), F.max_by("mark", F.struct(*LANDING_ORDER)).alias("last"),
+        F.max("run").alias("runs"))
+    article = Window.partitionBy("article_id").orderBy("hour")
+    goes_on = F.coalesce(F.col("first") == F.lag("last").over(article), F.lit(False)).cast("bigint")
+    before = hours.withColumn("goes_on", goes_on).select(
+        "article_id", "hour", (F.sum(F.col("runs") - F.col("goes_on")).over(article) - F.col("runs")).alias("before"))
+
+    revisions = stored(
+        runs.join(before, ["article_id", "hour"])
+        .groupBy("article_id", (F.col("before") + F.col("run")).alias("revision"))
+        .agg(F.min(F.struct(*LANDING_ORDER)).alias("first"), F.count(F.lit(1)).alias("deliveries"))
+        .select("article_id", "revision", "first.*", "deliveries"),
+        "revisions",
     )
+    following = revisions.select("article_id", (F.col("revision") - 1).alias("revision"), F.col("ingested_at").alias("valid_to"))
+    return revisions.join(following, ["article_id", "revision"], "left").join(rows.drop("ingested_at"), DELIVERY).select(
+        "article_id", "revision", *WORDING, F.col("ingested_at").alias("valid_from"), "valid_to", "deliveries")
 
 
 def _fingerprint(content: Column) -> Column:
