@@ -26,9 +26,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
 MESSAGE_KEYS = ["article_id", "title", "url", "source", "published", "content", "fetched_at"]
 
 
-def _checked(records: DataFrame) -> DataFrame:
+def _checked(records: DataFrame, lenient: bool = False) -> DataFrame:
     """Records with ``error`` (null when valid) and the parsed object ``_obj``.
 
+    ``lenient`` lets any content and any publish time pass.
+
     The value is parsed once, and each field's JSON type read once, in
     projections of their own: inside a chain of conditions an expression
     that is not always evaluated is not shared, so inlining the parse into
@@ -57,9 +59,12 @@ def _checked(records: DataFrame) -> DataFrame:
     ]
     for key in REQUIRED_TEXT:
         checks.append((F.coalesce(t(key), F.lit("")) != "STRING", f"{key} is missing or not a string"))
+    if not lenient:
+        checks += [
+            (~time_ok("published", nullable=True), "published is not an ISO-8601 date-time"),
+            (~(t("content").isNull() | (t("content") == "STRING")), "content is not a string"),
+        ]
     checks += [
-        (~time_ok("published", nullable=True), "published is not an ISO-8601 date-time"),
-        (~(t("content").isNull() | (t("content") == "STRING")), "content is not a string"),
         (~time_ok("fetched_at", nullable=False), "fetched_at is not an ISO-8601 date-time"),
     ]
     error = F.lit(None).cast("string")
@@ -68,20 +73,24 @@ def _checked(records: DataFrame) -> DataFrame:
     return typed.select("*", error.alias("error"))
 
 
-def validate_messages(records: DataFrame) -> DataFrame:
+def validate_messages(records: DataFrame, lenient: bool = False) -> DataFrame:
     """Each record with ``valid``, ``error`` and the typed message fields (null when invalid).
 
     Valid: well-formed UTF-8 holding exactly one JSON object whose
     article_id, title, url and source are strings; published absent, null or
     ISO-8601 text; content absent or a string; fetched_at absent or ISO-8601
-    text.  Other keys are ignored.
+    text.  Other keys are ignored.  With ``lenient``, content that isn't a string
+    counts as '' and a publish time that can't be read as unknown.
     """
-    checked = _checked(records)
+    checked = _checked(records, lenient)
     ok = F.col("error").isNull()
 
     def text(key: str) -> Column:
         return F.when(ok, F.try_variant_get("_obj", f"$.{key}", "string"))
 
+    content = F.when(F.col("_t_content") == "STRING", text("content"))
+    published = F.when(ok & (F.col("_t_published") == "STRING"), F.col("_i_published"))
+
     internal = [c for c in checked.columns if c.startswith("_")]
     return checked.select(
         *[c for c in checked.columns if c not in internal],
@@ -90,8 +99,8 @@ def validate_messages(records: DataFrame) -> DataFrame:
         text("title").alias("title"),
         text("url").alias("url"),
         text("source").alias("source"),
-        F.when(ok, F.col("_i_published")).alias("published"),
-        F.when(ok, F.coalesce(F.try_variant_get("_obj", "$.content", "string"), F.lit(""))).alias("content"),
+        published.alias("published"),
+        F.when(ok, F.coalesce(content, F.lit(""))).alias("content"),
         F.when(ok, F.col("_i_fetched_at")).alias("fetched_at"),
     )
 

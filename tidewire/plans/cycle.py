@@ -26,12 +26,13 @@ from tidewire.operators.enrichment_store import EnrichmentLog
 from tidewire.operators.failover import Provider
 from tidewire.plans import enrichment
 from tidewire.plans.feeds import feed_to_topic, publish_downloads
-from tidewire.plans.ingest import append_run, land_topic, run_row
+from tidewire.plans.ingest import append_run, dead_letters, land_topic, run_row
 from tidewire.schemas import BRONZE_NEWS
 from tidewire.session import fresh_dir, ship_package, use_utc
 from tidewire.sources.topic import DEAD_TOPIC, read_topic_batch
 from tidewire.sources.topic_log import TopicLog
 from tidewire.streaming.ingest import BATCH_COLUMN, TopicLanding, landed_bronze
+from tidewire.streaming.redrive import redrive
 from tidewire.streaming.silver import SilverUpdater, current_silver, write_initial_silver
 from tidewire.tables import read_parquet_if_present, read_table, table_path
 
@@ -175,6 +176,20 @@ def consecutive_cycles(spark: SparkSession, root: str, run_times: Sequence[dt.da
         rows, "run_at timestamp, fetched int, published int, new_articles int, ai_calls int, enriched int, backlog bigint, failures int")
 
 
+def redrive_dead_letters(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Land the topic, then those of its dead letters that the article tables can hold after all.
+
+    One row per dead letter: ``new`` when it brings an article that was missing, ``known``
+    when its article had landed before, or ``rejected``.  On a ``store`` that was used
+    before, letters that landed then are known and don't land again.
+    """
+    use_utc(spark)
+    kept = CycleStore(spark, root, store or fresh_dir(spark, "redrive"))
+    kept.land(table_path(root, "topic_records"), dt.datetime.now(UTC), incremental=True)
+    bronze = kept.stored_bronze().unionByName(landed_bronze(spark, kept.folder))
+    return redrive(dead_letters(spark, root), bronze, kept.folder, dt.datetime.now(UTC))
+
+
 def feeds_to_articles(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Take saved downloads to finished articles through a new topic, bronze, silver and gold in ``store``.
 

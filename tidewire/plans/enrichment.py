@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.operators import enrich as E
+from tidewire.operators.budget import replayed
 from tidewire.operators.enrichment_store import EnrichmentLog
 from tidewire.operators.failover import Provider, infer_with_failover as call_models, replay_provider
 from tidewire.plans.serving import silver
+from tidewire.schemas import TABLES
 from tidewire.session import fresh_dir, ship_package, use_utc
 from tidewire.sources.chat import RecordedReplies, chat_provider
-from tidewire.tables import read_table
+from tidewire.sources.topic import table_stream
+from tidewire.streaming.alerts import SHOWN, AlertSender
+from tidewire.tables import read_table, stored, table_path
 
 UTC = dt.timezone.utc
 CYCLE_AS_OF = dt.datetime(2026, 3, 18, 1, 0, tzinfo=UTC)
@@ -190,3 +194,27 @@ def enrich_live_providers(spark: SparkSession, root: str, as_of: dt.datetime = C
     replay = None if providers else reply_context(read_table(spark, root, "provider_replies"))
     report = enrich(silver(spark, root), log, cycle_limit(spark, root, as_of), providers or recorded_chat_providers(), as_of, replay, interval_s)
     return report.orderBy("queue_pos").select("article_id", "status", "model", "fields.*")
+
+
+def send_alerts(spark: SparkSession, root: str, store: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read stored enrichments as a stream, send an alert for each event once, and return all alerts.
+
+    Alerts that repeat an earlier one are kept but not sent.  A ``store`` that was used
+    before goes on from its saved position.
+    """
+    use_utc(spark)
+    work = store or fresh_dir(spark, "send-alerts")
+    sender = AlertSender(spark, work, read_table(spark, root, "bronze_news"))
+    stream = table_stream(spark, table_path(root, "gold_ai_news"), TABLES["gold_ai_news"], max_files_per_trigger)
+    stream.writeStream.foreachBatch(sender).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.parquet(sender.path).select(*SHOWN, "repeats", "sent")
+
+
+def replay_budget(spark: SparkSession, root: str, daily: int = E.DAILY_BUDGET, per_cycle: int = E.PER_CYCLE) -> DataFrame:
+    """When each article would be enriched if the recorded cycles ran again with this budget; see ``tidewire.operators.budget``."""
+    use_utc(spark)
+    ship_package(spark)
+    cycles = read_table(spark, root, "pipeline_runs").where("coalesce(failures, 0) = 0")
+    articles = stored(silver(spark, root).select("article_id", "published", "ingested_at"), "articles")
+    scores = read_table(spark, root, "gold_ai_news").select("article_id", "importance")
+    return replayed(articles, cycles, daily, per_cycle).join(scores, "article_id", "left")

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewire.functions.text import lossy_utf8
 from tidewire.schemas import TOPIC_RECORD
@@ -28,15 +29,20 @@ def _file_source(path: str) -> tuple[str, dict[str, str]]:
     return path, {}
 
 
-def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of the topic's records from the earliest position."""
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of the Parquet rows at ``path``, from the first file on."""
     target, options = _file_source(path)
-    reader = spark.readStream.schema(TOPIC_RECORD).options(**options)
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(target)
 
 
+def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of the topic's records from the earliest position."""
+    return table_stream(spark, path, TOPIC_RECORD, max_files_per_trigger)
+
+
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC,
                        max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The same stream from a Kafka broker (needs the Kafka connector on the classpath)."""

@@ -38,8 +38,11 @@ class SilverUpdater:
         self.store = store
 
     def __call__(self, valid: DataFrame, batch_id: int, landed_at: dt.datetime) -> None:
+        self.add(bronze_rows(valid, landed_at), batch_id)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append the articles of the bronze ``rows`` that silver lacks, as the folder of ``batch_id``."""
         path = table_path(self.store, "silver_news")
-        rows = bronze_rows(valid, landed_at)
         # Silver's ids are filtered by the small batch where they are read, and only the hits move.
         known = (
             self.spark.read.parquet(path)
