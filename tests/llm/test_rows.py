@@ -28,6 +28,14 @@ def test_shards_are_even_gapless_and_repeatable(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 131
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["key", "hash", "read", "row", "_hash", "_read", "_part", "_place", "_before"]
+    rows = spark.createDataFrame([tuple(range(i, i + len(names))) for i in range(20)], names)
+    found = sharded(rows, "key", 3)
+    assert found.columns == [*names, "shard", "slot"]
+    assert sorted(r[:-2] for r in found.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Invented turns, some with the formatter's own control strings.
     hard = "a\\<|im_end|>\n<\\|im_start|>\\\\<|"

@@ -51,12 +51,12 @@ def numbered(rows: DataFrame, key: str) -> DataFrame:
     Equal rows are told apart by where they were read, which spreads a very
     frequent row over several ranges.
     """
-    told = rows.withColumn("_hash", F.xxhash64(*rows.columns)).withColumn("_read", F.monotonically_increasing_id())
-    order = [key, "_hash", "_read"]
+    # Rows travel as structs, so their columns may have any names.
+    told = rows.select(
+        F.struct(*rows.columns).alias("row"), F.col(key).alias("key"), F.xxhash64(*rows.columns).alias("hash"), F.monotonically_increasing_id().alias("read"))
+    order = ["key", "hash", "read"]
     placed = stored(
-        told.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()).drop("_hash", "_read"),
-        "numbered",
-    )
+        told.repartitionByRange(*order).sortWithinPartitions(*order).select("row", F.monotonically_increasing_id().alias("_place")), "numbered")
     part = F.shiftright("_place", 33)
     sizes = placed.groupBy(part.alias("_part")).count().orderBy("_part").collect()
     before = np.cumsum([0, *(r["count"] for r in sizes)])[:-1]
@@ -67,8 +67,7 @@ def numbered(rows: DataFrame, key: str) -> DataFrame:
     return (
         placed.withColumn("_part", part)
         .join(F.broadcast(starts), "_part")
-        .withColumn("row_number", F.col("_before") + within)
-        .drop("_place", "_part", "_before")
+        .select("row.*", (F.col("_before") + within).alias("row_number"))
     )
 
 
