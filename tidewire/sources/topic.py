@@ -21,17 +21,18 @@ TOPIC = "news.raw"
 DEAD_TOPIC = "news.dead"
 
 
-def _file_source(path: str) -> tuple[str, dict[str, str]]:
+def _file_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """A file-stream path and options for a folder, a file or a glob."""
-    if path.endswith(".parquet") and os.path.isfile(path.replace("file:", "", 1)):
-        folder, name = os.path.split(path)
+    folder, name = os.path.split(path)
+    # Only Spark may be able to reach the path, so Spark tells whether it is a file.
+    if name.endswith(".parquet") and any(f.endswith(f"/{name}") for f in spark.read.schema("_ int").parquet(path).inputFiles()[:1]):
         return f"{folder}/{name}*", {"basePath": folder}
     return path, {}
 
 
 def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of the Parquet rows at ``path``, from the first file on."""
-    target, options = _file_source(path)
+    target, options = _file_source(spark, path)
     reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
