@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tests.conftest import data_dir
 from tidewire.plans import cycle, feeds
 from tidewire.schemas import FEED_FETCH
 from tidewire.sources import feeds as FD
-from tidewire.sources.feed_documents import parse_document
+from tidewire.sources.feed_documents import DOCUMENTS_AT_ONCE, parse_document, parsed_slices
 from tidewire.sources.http import HttpStatusError, post_envelopes
 
 # Made-up feed documents for the test: the same two entries in each dialect.
@@ -205,3 +206,10 @@ def test_envelopes_are_posted_with_the_key_and_failures_raise(spark, tmp_path):
     assert [(tmp_path / str(n)).read_text() for n in range(3)] == ["https://broker.example/t Bearer made-up-key"] * 3
     with pytest.raises(Exception, match="undelivered"):
         post_envelopes(envelopes, "made-up-key", lambda: Recorder(404))
+
+
+def test_documents_are_handed_on_in_slices():
+    """However many rows a batch has, few of them are held as Python objects at once."""
+    documents = list(parsed_slices(iter([pa.array([b"<rss><channel><item><title>t</title></item></channel></rss>", None] * 300)])))
+    assert max(map(len, documents)) <= DOCUMENTS_AT_ONCE
+    assert [d["is_feed"] for part in documents for d in part.to_pylist()] == [True, False] * 300
