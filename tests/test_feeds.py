@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidewire.functions.entities import TEXTS_AT_ONCE, decoded_slices
 from tidewire.plans import cycle, feeds
 from tidewire.schemas import FEED_FETCH
 from tidewire.sources import feeds as FD
@@ -213,3 +214,9 @@ def test_documents_are_handed_on_in_slices():
     documents = list(parsed_slices(iter([pa.array([b"<rss><channel><item><title>t</title></item></channel></rss>", None] * 300)])))
     assert max(map(len, documents)) <= DOCUMENTS_AT_ONCE
     assert [d["is_feed"] for part in documents for d in part.to_pylist()] == [True, False] * 300
+
+
+def test_texts_are_handed_on_in_slices():
+    texts = list(decoded_slices(iter([pa.array(["a &amp; b", None] * 1000)])))
+    assert max(map(len, texts)) <= TEXTS_AT_ONCE
+    assert [t for part in texts for t in part.to_pylist()] == ["a & b", None] * 1000
