@@ -101,3 +101,13 @@ def test_dead_letter_topic_values_round_trip(spark):
     assert all(set(v) == {"error", "source_topic", "source_offset", "dead_lettered_at", "original_value"} for v in values)
     got = sorted((r.key or "", v["source_offset"], v["original_value"], v["error"]) for r, v in zip(records, values))
     assert got == letters
+
+
+def test_picking_dead_letters_validates_once(spark):
+    """The plan checks each value once, not again for every condition of a filter."""
+    records = spark.range(1).select(
+        F.lit(None).cast("binary").alias("key"), F.lit("news").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.col("id").cast("string").cast("binary").alias("value"))
+    plan = dead_letters(validate_messages(records))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().lower().count("is_valid_utf8") <= 2
+    assert [(r.source_offset, r.original_value) for r in plan.collect()] == [(0, "0")]
