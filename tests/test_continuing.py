@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidewire.operators.article_tables import ArticleTables
 from tidewire.plans import cycle, feeds, ingest, serving
 from tidewire.schemas import TOPIC_RECORD
 from tidewire.session import fresh_dir
 from tidewire.sources.topic_log import TopicLog
+from tidewire.streaming.silver import current_silver
 from tidewire.tables import read_table, table_path
 
 UTC = dt.timezone.utc
@@ -103,3 +105,11 @@ def test_recorded_run_goes_after_the_stored_ones(spark):
     root, store = data_dir("sf0.001"), fresh_dir(spark, "runs")
     ingest.record_run(spark, root, store=store)
     assert read_table(spark, store, "pipeline_runs").count() == read_table(spark, root, "pipeline_runs").count() + 1
+
+
+def test_cycles_take_new_articles_only_from_each_landing(spark, cycles):
+    """Silver kept between cycles holds the same articles as the tables that each cycle stores anew."""
+    store, reports = cycles
+    kept = current_silver(spark, store)
+    shown = ArticleTables(spark, f"{store}/articles").read("silver_news")
+    assert kept.exceptAll(shown).count() == shown.exceptAll(kept).count() == 0 < kept.count()

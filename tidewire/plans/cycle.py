@@ -34,7 +34,7 @@ from tidewire.sources.topic_log import TopicLog
 from tidewire.streaming.ingest import BATCH_COLUMN, TopicLanding, landed_bronze
 from tidewire.streaming.redrive import redrive
 from tidewire.streaming.silver import SilverUpdater, current_silver, write_initial_silver
-from tidewire.tables import read_parquet_if_present, read_table, table_path
+from tidewire.tables import CODEC, read_parquet_if_present, read_table, table_path
 
 UTC = dt.timezone.utc
 CYCLE_AS_OF = dt.datetime(2026, 3, 18, 1, 0, tzinfo=UTC)
@@ -155,7 +155,9 @@ def consecutive_cycles(spark: SparkSession, root: str, run_times: Sequence[dt.da
 
     Every cycle sees the topic as it stood then: records stamped since the cycle before
     arrive in the store's own copy, and the landing stream goes on from its saved position.
-    Records that stored bronze already holds never land again.  Without providers the
+    Records that stored bronze already holds never land again.  The first landed wording of
+    an article stays, so silver takes only new articles from each landing before both tables
+    are stored anew and checked.  Without providers the
     recorded HTTP replies stand in for the model servers.
     """
     use_utc(spark)
@@ -168,8 +170,8 @@ def consecutive_cycles(spark: SparkSession, root: str, run_times: Sequence[dt.da
         stamped = F.col("timestamp") < E.ts_lit(run_at)
         if since is not None:
             stamped &= F.col("timestamp") >= E.ts_lit(since)
-        read_topic_batch(spark, table_path(root, "topic_records")).where(stamped).write.mode("append").parquet(arrived)
-        reports.append(run_cycle(kept, arrived, run_at, providers or enrichment.recorded_chat_providers(), replay))
+        read_topic_batch(spark, table_path(root, "topic_records")).where(stamped).write.mode("append").parquet(arrived, compression=CODEC)
+        reports.append(run_cycle(kept, arrived, run_at, providers or enrichment.recorded_chat_providers(), replay, incremental=True))
         since = run_at
     rows = [(r.run_at, r.fetched, r.fetched, r.new_articles, r.ai_calls, r.enriched, r.backlog, r.failures) for r in reports]
     return spark.createDataFrame(

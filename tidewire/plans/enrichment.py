@@ -148,7 +148,8 @@ def enrich(silver: DataFrame, log: EnrichmentLog, limit: int, providers: list[Pr
     prompts = E.build_prompts(ordered.select("article_id", "title", "source", "content_clean"))
     calls_in = ordered.select("queue_pos", "article_id").join(prompts.select("article_id", "prompt"), "article_id")
     if replay is not None:
-        calls_in = calls_in.join(replay, "article_id", "left")
+        # Only the queue's recorded answers are gathered, not those of every article.
+        calls_in = calls_in.join(replay.join(ordered.select("article_id"), "article_id", "left_semi"), "article_id", "left")
     calls_in = calls_in.repartition(1).sortWithinPartitions("queue_pos")
     log_path = fresh_dir(spark, "attempt-log")
     call_models(calls_in, providers, E.MAX_ATTEMPTS, interval_s, stop_on_quota=True).write.parquet(log_path)

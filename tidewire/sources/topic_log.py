@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewire.schemas import TOPIC_RECORD
 from tidewire.sources.topic import TOPIC
-from tidewire.tables import read_parquet_if_present
+from tidewire.tables import CODEC, read_parquet_if_present
 
 PART = "part"
 
@@ -53,5 +53,5 @@ class TopicLog:
         extra = [name for name in records.columns if name not in layout]
         written = records.select(*(layout[f.name].cast(f.dataType).alias(f.name) for f in TOPIC_RECORD.fields), *extra)
         path = f"{self.folder}/{PART}={part or 0}"
-        written.write.mode("overwrite").parquet(path)
+        written.write.mode("overwrite").parquet(path, compression=CODEC)
         return self.spark.read.schema(written.schema).parquet(path)

@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidewire.functions.messages import message_json
 from tidewire.functions.times import iso_instant
@@ -30,7 +31,7 @@ from tidewire.operators.validate import RECORD_KEY, dead_letter_json, dead_lette
 from tidewire.schemas import BRONZE_NEWS, DEAD_LETTER
 from tidewire.sources.topic import TOPIC
 from tidewire.sources.topic_log import TopicLog
-from tidewire.tables import read_parquet_if_present, table_path
+from tidewire.tables import CODEC, read_parquet_if_present, table_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -55,7 +56,10 @@ def landed_keys(spark: SparkSession, store: str, before_batch: int, lo: int, hi:
             F.lit(topic).alias("topic"), F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset")).distinct())
     for name, part, off in (("bronze_news", "kafka_partition", "kafka_offset"),
                             ("dead_letters", "source_partition", "source_offset")):
-        landed = read_parquet_if_present(spark, table_path(store, name))
+        key = StructType([StructField(part, IntegerType()), StructField(off, LongType())])
+        if name == "dead_letters":
+            key = key.add("source_topic", StringType())
+        landed = read_parquet_if_present(spark, table_path(store, name), key)
         if landed is None:
             continue
         df = landed.where(
@@ -119,23 +123,23 @@ class TopicLanding:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         landed_at = self.clock()
-        records = batch.dropDuplicates(RECORD_KEY)
-        landed = any(read_parquet_if_present(self.spark, table_path(self.store, n)) is not None for n in ("bronze_news", "dead_letters"))
-        if landed or self.stored is not None:
-            bounds = records.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.min("topic").alias("topic")).first()
-            earlier = None
-            if bounds.lo is not None:
-                earlier = landed_keys(self.spark, self.store, batch_id, bounds.lo, bounds.hi, bounds.topic, self.stored)
+        records = batch
+        # Copies don't move the bounds, so the batch is read for them as it comes, without a shuffle.
+        bounds = batch.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.min("topic").alias("topic")).first()
+        if bounds.lo is not None:
+            earlier = landed_keys(self.spark, self.store, batch_id, bounds.lo, bounds.hi, bounds.topic, self.stored)
             if earlier is not None:
                 records = records.join(earlier, RECORD_KEY, "left_anti")
+        # Copies collapse after the join, where the records lie by their key already: values move once.
+        records = records.dropDuplicates(RECORD_KEY)
         seen = Observation(f"landing-{batch_id}")
         checked = validate_messages(records).observe(
             seen, F.count(F.lit(1)).alias("records"), F.count_if("valid").alias("valid")).persist()
         try:
             bronze_rows(checked.where("valid"), landed_at).write.mode("overwrite").parquet(
-                _batch_dir(self.store, "bronze_news", batch_id))
+                _batch_dir(self.store, "bronze_news", batch_id), compression=CODEC)
             dead_letters(checked, F.lit(landed_at)).write.mode("overwrite").parquet(
-                _batch_dir(self.store, "dead_letters", batch_id))
+                _batch_dir(self.store, "dead_letters", batch_id), compression=CODEC)
             if self.dead_topic:
                 self.dead_topic.publish(dead_letter_json(dead_letters(checked, F.lit(landed_at))), part=batch_id)
             if self.on_valid:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import models as M
 from tidewire.schemas import SILVER_NEWS
 from tidewire.streaming.ingest import BATCH_COLUMN, bronze_rows
-from tidewire.tables import table_path
+from tidewire.tables import CODEC, table_path
 
 INITIAL_BATCH = -1
 
@@ -27,7 +27,7 @@ INITIAL_BATCH = -1
 def write_initial_silver(bronze: DataFrame, store: str) -> None:
     """Full rebuild of silver from bronze, as the folder before any stream batch."""
     M.silver_news(bronze).write.mode("overwrite").parquet(
-        f"{table_path(store, 'silver_news')}/{BATCH_COLUMN}={INITIAL_BATCH}")
+        f"{table_path(store, 'silver_news')}/{BATCH_COLUMN}={INITIAL_BATCH}", compression=CODEC)
 
 
 class SilverUpdater:
@@ -51,7 +51,7 @@ class SilverUpdater:
             .join(rows.select("article_id").distinct(), "article_id", "left_semi")
         )
         fresh = M.silver_news(rows).join(known, "article_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        fresh.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}", compression=CODEC)
 
 
 def current_silver(spark: SparkSession, store: str) -> DataFrame:
