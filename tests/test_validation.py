@@ -109,5 +109,5 @@ def test_picking_dead_letters_validates_once(spark):
         F.lit(None).cast("binary").alias("key"), F.lit("news").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
         F.col("id").cast("string").cast("binary").alias("value"))
     plan = dead_letters(validate_messages(records))
-    assert plan._jdf.queryExecution().optimizedPlan().toString().lower().count("is_valid_utf8") <= 2
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("Filter") == 0
     assert [(r.source_offset, r.original_value) for r in plan.collect()] == [(0, "0")]
