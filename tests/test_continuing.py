@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidewire.operators.article_tables import ArticleTables
 from tidewire.plans import cycle, feeds, ingest, serving
-from tidewire.schemas import TOPIC_RECORD
+from tidewire.schemas import TABLES, TOPIC_RECORD
 from tidewire.session import fresh_dir
 from tidewire.sources.topic_log import TopicLog
 from tidewire.streaming.silver import current_silver
@@ -54,6 +54,24 @@ def test_daily_rounds_end_with_all_articles(spark):
     assert sum(r.downloads for r in rounds) == read_table(spark, root, "feed_fetches").count()
 
 
+def test_rounds_parse_all_downloads_at_once(spark, monkeypatch):
+    """However many days there are, feed documents are parsed in one go, and records keep the order of their downloads."""
+    root, parsed, parse = fresh_dir(spark, "three-days"), [], feeds.FD.feed_entries
+    item = "<item><guid>{0}</guid><title>{1}</title><link>https://made-up.example/{0}</link></item>"
+    body = lambda *items: "<rss version='2.0'><channel>" + "".join(item.format(*i) for i in items) + "</channel></rss>"
+    rows = [  # made up for the test
+        (3, 2, 8, body(("a", "third"), ("c", "new"))), (1, 1, 9, body(("a", "second"))), (2, 1, 8, body(("a", "first"), ("b", "other"))), (4, 4, 8, None)]
+    spark.createDataFrame([(i, dt.datetime(2026, 3, day, hour, tzinfo=UTC), text) for i, day, hour, text in rows], "n int, fetched_at timestamp, body string").select(
+        *[F.col(f.name) if f.name in ("fetched_at", "body") else {"fetch_id": F.col("n"), "feed_url": F.lit("https://made-up.example/feed"), "attempts": F.lit(1)}.get(
+            f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TABLES["feed_fetches"].fields]).write.parquet(table_path(root, "feed_fetches"))
+    monkeypatch.setattr(feeds.FD, "feed_entries", lambda *args, **options: parsed.append(1) or parse(*args, **options))
+    store = fresh_dir(spark, "rounds")
+    found = [tuple(r)[1:] for r in cycle.daily_feed_rounds(spark, root, store=store).orderBy("day").collect()]
+    assert found == [(2, 3, 3, 2, 2), (1, 2, 2, 1, 3), (1, 0, 0, 0, 3)]
+    assert {r.title for r in current_silver(spark, f"{store}/store").collect()} == {"first", "other", "new"}
+    assert len(parsed) == 1
+
+
 @pytest.fixture(scope="module")
 def cycles(spark):
     store = fresh_dir(spark, "cycles")

@@ -10,9 +10,11 @@ from tests.conftest import data_dir
 from tidewire.operators import models as M
 from tidewire.operators.validate import distinct_records, validate_messages
 from tidewire.plans.ingest import StopLanding, land_topic
+from tidewire.schemas import DEAD_LETTER, TOPIC_RECORD
 from tidewire.session import shared_dir
 from tidewire.streaming.ingest import TopicLanding, landed_bronze, landed_dead_letters, message_fields
 from tidewire.streaming.silver import SilverUpdater, current_silver, write_initial_silver
+from tidewire.tables import read_parquet_if_present
 
 UTC = dt.timezone.utc
 
@@ -93,3 +95,19 @@ def test_incremental_silver_equals_full_rebuild(spark, split_topic):
     cols = ["article_id", "title", "url", "source", "published", "fetched_at", "content_clean", "ingested_at"]
     assert sorted(map(tuple, incremental.select(cols).collect())) == sorted(map(tuple, rebuilt.select(cols).collect()))
     assert incremental.groupBy("article_id").count().where("count > 1").count() == 0
+
+
+def test_batches_without_letters_write_none(spark):
+    """Letters are written when there are some, and a replay replaces those of the run before it."""
+    store = _fresh(spark, "letters")
+    good = '{"article_id": "a", "title": "t", "url": "u", "source": "s"}'  # made up for the test
+
+    def land(*values):
+        rows = [(None, v.encode(), "news.raw", 0, i, dt.datetime(2026, 3, 1, tzinfo=UTC), 0) for i, v in enumerate(values)]
+        TopicLanding(spark, store)(spark.createDataFrame(rows, TOPIC_RECORD), 0)
+        return landed_bronze(spark, store).count(), landed_dead_letters(spark, store).count()
+
+    assert land(good) == (1, 0)
+    assert read_parquet_if_present(spark, f"{store}/dead_letters.parquet", DEAD_LETTER) is None
+    assert land(good, "broken") == (1, 1)
+    assert land(good, good) == (2, 0)

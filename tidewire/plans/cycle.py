@@ -25,7 +25,7 @@ from tidewire.operators.article_tables import ArticleTables, write_tables
 from tidewire.operators.enrichment_store import EnrichmentLog
 from tidewire.operators.failover import Provider
 from tidewire.plans import enrichment
-from tidewire.plans.feeds import feed_to_topic, publish_downloads
+from tidewire.plans.feeds import download_records, feed_to_topic, publish_records
 from tidewire.plans.ingest import append_run, dead_letters, land_topic, run_row
 from tidewire.schemas import BRONZE_NEWS
 from tidewire.session import fresh_dir, ship_package, use_utc
@@ -34,7 +34,7 @@ from tidewire.sources.topic_log import TopicLog
 from tidewire.streaming.ingest import BATCH_COLUMN, TopicLanding, landed_bronze
 from tidewire.streaming.redrive import redrive
 from tidewire.streaming.silver import SilverUpdater, current_silver, write_initial_silver
-from tidewire.tables import CODEC, read_parquet_if_present, read_table, table_path
+from tidewire.tables import CODEC, read_parquet_if_present, read_table, stored, table_path
 
 UTC = dt.timezone.utc
 CYCLE_AS_OF = dt.datetime(2026, 3, 18, 1, 0, tzinfo=UTC)
@@ -220,7 +220,8 @@ def daily_feed_rounds(spark: SparkSession, root: str, store: str | None = None)
     """Publish each day's downloads into one topic and land them after each day; a row for every day with downloads.
 
     ``published`` records are written after all earlier ones, ``landed`` bronze rows come
-    from the saved position on, and silver keeps an article's first wording.
+    from the saved position on, and silver keeps an article's first wording.  Feed documents
+    are parsed once, in parallel over all days; a round takes its day's records from there.
     """
     use_utc(spark)
     ship_package(spark)
@@ -230,9 +231,10 @@ def daily_feed_rounds(spark: SparkSession, root: str, store: str | None = None)
     day = F.to_date("fetched_at")
     fetches = read_table(spark, root, "feed_fetches")
     days = fetches.groupBy(day.alias("day")).agg(F.count("*").alias("downloads")).orderBy("day").collect()
+    waiting = stored(download_records(fetches).withColumn("day", day), "feed-records", "day")
     batches = []
     for number, row in enumerate(days):
-        publish_downloads(log, fetches.where(day == F.lit(row.day)), part=number)
+        publish_records(log, waiting.where(F.col("day") == F.lit(row.day)).orderBy("fetched_at", "fetch_id", "pos"), part=number)
         handler = TopicLanding(spark, kept, on_valid=SilverUpdater(spark, kept))
         land_topic(spark, log.folder, kept, f"{work}/checkpoint", handler=handler)
         batches += [(number, batch) for batch in handler.counts]

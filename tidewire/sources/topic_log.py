@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewire.schemas import TOPIC_RECORD
 from tidewire.sources.topic import TOPIC
@@ -33,7 +34,7 @@ class TopicLog:
         Offsets rise in the order of ``records``, with gaps, all in partition 0.  A ``part``
         that was published before is replaced; by default the next one is written.
         """
-        stored = self.records()
+        stored = read_parquet_if_present(self.spark, self.folder, StructType([TOPIC_RECORD["offset"]]))
         offset = 0
         if stored is not None:
             others = stored if part is None else stored.where(F.col(PART) != part)

@@ -36,7 +36,8 @@ from tidewire.tables import CODEC, read_parquet_if_present, table_path
 BATCH_COLUMN = "batch_id"
 
 
-def _batch_dir(root: str, name: str, batch_id: int) -> str:
+def batch_dir(root: str, name: str, batch_id: int) -> str:
+    """The folder that one batch writes of a table."""
     return f"{table_path(root, name)}/{BATCH_COLUMN}={batch_id}"
 
 
@@ -137,15 +138,17 @@ class TopicLanding:
             seen, F.count(F.lit(1)).alias("records"), F.count_if("valid").alias("valid")).persist()
         try:
             bronze_rows(checked.where("valid"), landed_at).write.mode("overwrite").parquet(
-                _batch_dir(self.store, "bronze_news", batch_id), compression=CODEC)
-            dead_letters(checked, F.lit(landed_at)).write.mode("overwrite").parquet(
-                _batch_dir(self.store, "dead_letters", batch_id), compression=CODEC)
-            if self.dead_topic:
-                self.dead_topic.publish(dead_letter_json(dead_letters(checked, F.lit(landed_at))), part=batch_id)
-            if self.on_valid:
-                self.on_valid(checked.where("valid"), batch_id, landed_at)
+                batch_dir(self.store, "bronze_news", batch_id), compression=CODEC)
             metrics = seen.get
             self.counts[batch_id] = (int(metrics["records"]), int(metrics["valid"]))
+            letters = batch_dir(self.store, "dead_letters", batch_id)
+            # Most batches have no letters; a replay still replaces what the run before it wrote.
+            if metrics["records"] > metrics["valid"] or read_parquet_if_present(self.spark, letters, DEAD_LETTER) is not None:
+                dead_letters(checked, F.lit(landed_at)).write.mode("overwrite").parquet(letters, compression=CODEC)
+                if self.dead_topic:
+                    self.dead_topic.publish(dead_letter_json(dead_letters(checked, F.lit(landed_at))), part=batch_id)
+            if self.on_valid:
+                self.on_valid(checked.where("valid"), batch_id, landed_at)
         finally:
             checked.unpersist()
         if self.after_write:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators import models as M
-from tidewire.schemas import SILVER_NEWS
-from tidewire.streaming.ingest import BATCH_COLUMN, bronze_rows
+from tidewire.schemas import BRONZE_NEWS, SILVER_NEWS
+from tidewire.streaming.ingest import BATCH_COLUMN, batch_dir
 from tidewire.tables import CODEC, table_path
 
 INITIAL_BATCH = -1
@@ -31,21 +31,25 @@ def write_initial_silver(bronze: DataFrame, store: str) -> None:
 
 
 class SilverUpdater:
-    """``on_valid`` callback of the landing handler: append the batch's new winners."""
+    """``on_valid`` callback of a landing handler with the same ``store``: append the batch's new winners.
+
+    They are taken from the bronze that the batch has just written, so messages aren't
+    written as JSON a second time, and Spark can use the compiled plan of the batch before.
+    """
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store
 
     def __call__(self, valid: DataFrame, batch_id: int, landed_at: dt.datetime) -> None:
-        self.add(bronze_rows(valid, landed_at), batch_id)
+        self.add(self.spark.read.schema(BRONZE_NEWS).parquet(batch_dir(self.store, "bronze_news", batch_id)), batch_id)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Append the articles of the bronze ``rows`` that silver lacks, as the folder of ``batch_id``."""
         path = table_path(self.store, "silver_news")
         # Silver's ids are filtered by the small batch where they are read, and only the hits move.
         known = (
-            self.spark.read.parquet(path)
+            self.spark.read.schema(SILVER_NEWS).parquet(path)
             .where(F.col(BATCH_COLUMN) != batch_id)
             .select("article_id")
             .join(rows.select("article_id").distinct(), "article_id", "left_semi")
