@@ -21,8 +21,10 @@ from tidewire.tables import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language; set ``lang`` of the others to the language found."""
-    found = identify_languages(docs.select(F.struct("*").alias("id"), "text"), docs).where(F.col("lang_pred") != UNKNOWN)
-    return found.select([F.col("lang_pred").alias("lang") if name == "lang" else F.col("id")[name].alias(name) for name in docs.columns])
+    rows = docs.select(F.struct([name for name in docs.columns if name != "text"]).alias("id"), "text")
+    found = identify_languages(rows, docs, with_text=True).where(F.col("lang_pred") != UNKNOWN)
+    of = {"text": F.col("text"), "lang": F.col("lang_pred")}
+    return found.select([of.get(name, F.col("id")[name]).alias(name) for name in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

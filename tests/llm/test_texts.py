@@ -1,7 +1,9 @@
 """Operators on small texts made for the tests, against plain Python versions of what they compute."""
 
+import inspect
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +228,23 @@ def test_segmentations_decode_and_differ(spark):
     assert len(own) == len(set(own)) == 3
 
 
+def test_sampling_takes_little_memory_at_once():
+    """Workers keep the memory that their largest chunk took, so it has to stay small in large batches."""
+    rng, n = np.random.default_rng(5), 1000
+    texts = [" ".join(words(rng, 300, 100_000)) for _ in range(n)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array(texts), pa.array(range(n))], ["id", "text", "key"])
+    at_once = inspect.signature(sampled_segmentations).parameters["chunk_bytes"].default
+    found = sampled_pieces._sampler(vocabulary_bytes(), 2, at_once)(iter([batch]))
+    rows = next(found).num_rows
+    tracemalloc.start()
+    try:
+        rows += sum(part.num_rows for part in found)
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+    assert rows == 2 * n
+
+
 def test_every_piece_of_a_crowded_vocabulary_is_found(monkeypatch):
     """Hashes from a smaller range stand as close together as those of a far larger vocabulary."""
     hashes = sampled_pieces._hashes

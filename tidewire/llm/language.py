@@ -187,12 +187,22 @@ def labelled_windows(texts: DataFrame, per_language: int) -> tuple[np.ndarray, l
     return windows, picked["lang"].tolist()
 
 
-def _scorer(model: ByteNetwork | None):
+#: Texts held as Python strings at once.
+_STRINGS = 500
+
+
+def _readable(texts: pa.Array) -> np.ndarray:
+    """Which texts have a letter."""
+    parts = (texts.slice(i, _STRINGS).to_pylist() for i in range(0, len(texts), _STRINGS))
+    return np.array([x is not None and any(map(str.isalpha, x)) for part in parts for x in part], bool)
+
+
+def _scorer(model: ByteNetwork | None, kept: list[str]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _pair_tables(model.filters) if model else None
         for batch in batches:
             texts = batch.column("text")
-            readable = np.array([x is not None and any(map(str.isalpha, x)) for x in texts.to_pylist()], bool)
+            readable = _readable(texts)
             names = np.full(len(texts), UNKNOWN, object)
             scores = np.zeros(len(texts))
             for chunk in text_chunks(texts) if model else ():
@@ -201,26 +211,28 @@ def _scorer(model: ByteNetwork | None):
                 names[rows], scores[rows] = np.array(model.languages, object)[p.argmax(1)], p.max(1)
             names[~readable], scores[~readable] = UNKNOWN, 0.0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(names, pa.string()), pa.array(np.minimum(scores, 1.0))],
-                ["id", "lang_pred", "score"],
+                [*map(batch.column, kept), pa.array(names, pa.string()), pa.array(np.minimum(scores, 1.0))],
+                [*kept, "lang_pred", "score"],
             )
 
     return score
 
 
-def identify_languages(texts: DataFrame, labelled: DataFrame, per_language: int = 1500) -> DataFrame:
+def identify_languages(texts: DataFrame, labelled: DataFrame, per_language: int = 1500, with_text: bool = False) -> DataFrame:
     """``id, lang_pred, score`` for every row of ``texts`` (columns ``id`` of any type, ``text``).
 
     Trains on ``labelled`` (``text``, ``lang``; null labels are left out), on at most
     ``per_language`` texts of each language.  ``score`` is the probability of the
     predicted language.  Null texts and texts without a letter, and every text
-    when nothing is labelled, are ``und`` with score 0.
+    when nothing is labelled, are ``und`` with score 0.  ``with_text`` returns ``text`` too,
+    behind ``id``, so that callers who need it don't send it along a second time.
     """
     ship_package(texts.sparkSession)
     windows, labels = labelled_windows(labelled, per_language)
     model = train(windows, labels) if labels else None
-    kind = StructType().add("id", texts.schema["id"].dataType).add("lang_pred", "string").add("score", "double")
-    return texts.select("id", "text").mapInArrow(_scorer(model), kind)
+    kept = ["id", "text"] if with_text else ["id"]
+    kind = StructType([texts.schema[name] for name in kept]).add("lang_pred", "string").add("score", "double")
+    return texts.select("id", "text").mapInArrow(_scorer(model, kept), kind)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
