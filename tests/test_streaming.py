@@ -63,6 +63,15 @@ def test_landing_in_batches_equals_batch_validation(spark, split_topic):
     assert landed_bronze(spark, f"{work}/store").count() == len(valid)
 
 
+def test_small_batches_write_one_file(spark, split_topic):
+    """Later batches open the files of all earlier ones, so their number follows the messages, not the shuffle partitions."""
+    path, _ = split_topic
+    work = _fresh(spark, "files")
+    land_topic(spark, path, f"{work}/store", f"{work}/cp", max_files_per_trigger=1)
+    files = spark.read.parquet(f"{work}/store/bronze_news.parquet").select("batch_id", "_metadata.file_path").distinct()
+    assert sorted(r.batch_id for r in files.collect()) == [0, 1, 2, 3]
+
+
 def test_stop_between_write_and_commit_then_resume(spark, split_topic):
     path, raw = split_topic
     work = _fresh(spark, "resume")

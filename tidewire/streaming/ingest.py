@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -35,25 +35,32 @@ from tidewire.tables import CODEC, read_parquet_if_present, table_path
 
 BATCH_COLUMN = "batch_id"
 
+# A batch is validated in tasks of about this many bytes of messages, each of which writes a file.
+TASK_BYTES = 6 << 20
+RECORD_BYTES = 100  # what a record takes beside its value
+
 
 def batch_dir(root: str, name: str, batch_id: int) -> str:
     """The folder that one batch writes of a table."""
     return f"{table_path(root, name)}/{BATCH_COLUMN}={batch_id}"
 
 
-def landed_keys(spark: SparkSession, store: str, before_batch: int, lo: int, hi: int, topic: str = TOPIC,
-                stored: DataFrame | None = None) -> DataFrame | None:
-    """(topic, partition, offset) of records landed by earlier batches within an offset range.
+def landed_keys(spark: SparkSession, store: str, before_batch: int, partitions: tuple[int, int], offsets: tuple[int, int],
+                topic: str = TOPIC, stored: DataFrame | None = None) -> DataFrame | None:
+    """(topic, partition, offset) of records landed by earlier batches within ranges of partitions and offsets.
 
     Bronze rows don't say their topic: a store takes one, named by ``topic``.
     ``stored`` is bronze that was landed before the store began.
 
-    The range filter reaches the Parquet scan, so row groups of other
-    offsets are skipped by their statistics.
+    The range filters reach the Parquet scan, so row groups of other
+    partitions and offsets are skipped by their statistics.
     """
+    def in_range(part: str, off: str) -> Column:
+        return F.col(part).between(*partitions) & F.col(off).between(*offsets)
+
     frames = []
     if stored is not None:
-        frames.append(stored.where(F.col("kafka_offset").between(lo, hi)).select(
+        frames.append(stored.where(in_range("kafka_partition", "kafka_offset")).select(
             F.lit(topic).alias("topic"), F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset")).distinct())
     for name, part, off in (("bronze_news", "kafka_partition", "kafka_offset"),
                             ("dead_letters", "source_partition", "source_offset")):
@@ -63,9 +70,7 @@ def landed_keys(spark: SparkSession, store: str, before_batch: int, lo: int, hi:
         landed = read_parquet_if_present(spark, table_path(store, name), key)
         if landed is None:
             continue
-        df = landed.where(
-            (F.col(BATCH_COLUMN) < before_batch) & F.col(off).between(lo, hi)
-        )
+        df = landed.where((F.col(BATCH_COLUMN) < before_batch) & in_range(part, off))
         topic_col = F.lit(topic) if name == "bronze_news" else F.col("source_topic")
         frames.append(df.select(topic_col.alias("topic"), F.col(part).alias("partition"), F.col(off).alias("offset")))
     if not frames:
@@ -126,11 +131,20 @@ class TopicLanding:
         landed_at = self.clock()
         records = batch
         # Copies don't move the bounds, so the batch is read for them as it comes, without a shuffle.
-        bounds = batch.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.min("topic").alias("topic")).first()
+        bounds = batch.agg(
+            F.min("partition").alias("first_partition"), F.max("partition").alias("last_partition"),
+            F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.min("topic").alias("topic"),
+            F.sum(F.coalesce(F.length("value"), F.lit(0)) + RECORD_BYTES).alias("size")).first()
+        # Small batches are not spread over all shuffle partitions: each would write a tiny file that every later batch opens.
+        tasks = min((bounds.size or 0) // TASK_BYTES + 1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        records = records.repartition(tasks, *RECORD_KEY)
         if bounds.lo is not None:
-            earlier = landed_keys(self.spark, self.store, batch_id, bounds.lo, bounds.hi, bounds.topic, self.stored)
+            earlier = landed_keys(self.spark, self.store, batch_id, (bounds.first_partition, bounds.last_partition),
+                                  (bounds.lo, bounds.hi), bounds.topic, self.stored)
             if earlier is not None:
-                records = records.join(earlier, RECORD_KEY, "left_anti")
+                # Not an anti join, which Spark would move before the repartitioning: values would be shuffled twice.
+                landed = earlier.repartition(tasks, *RECORD_KEY).withColumn("landed", F.lit(True))
+                records = records.join(landed, RECORD_KEY, "left").where("landed is null").drop("landed")
         # Copies collapse after the join, where the records lie by their key already: values move once.
         records = records.dropDuplicates(RECORD_KEY)
         seen = Observation(f"landing-{batch_id}")
